@@ -63,11 +63,11 @@ def lenient_int(v: Column) -> Column:
     text = F.try_variant_get(v, "$", "string")
     hex_digits = F.regexp_extract(text, _HEX_TEXT, 2)
     hex_sign = F.when(F.regexp_extract(text, _HEX_TEXT, 1) == "-", F.lit(-1)).otherwise(F.lit(1))
-    hex_value = F.try_cast(F.conv(hex_digits, 16, 10), "bigint")
-    dec_value = F.try_cast(F.regexp_extract(text, _DEC_TEXT, 1), "bigint")
+    hex_value = (F.conv(hex_digits, 16, 10)).try_cast("bigint")
+    dec_value = (F.regexp_extract(text, _DEC_TEXT, 1)).try_cast("bigint")
     from_text = F.when(hex_digits != "", hex_value * hex_sign).when(text.rlike(_DEC_TEXT), dec_value)
     return (
         F.when(v.isNull(), F.lit(None))
-        .when(kind.rlike(_NUMERIC), F.try_cast(F.when(F.abs(number) < 9.2e18, number), "bigint"))
+        .when(kind.rlike(_NUMERIC), (F.when(F.abs(number) < 9.2e18, number)).try_cast("bigint"))
         .when(kind == "STRING", from_text)
     )
