@@ -12,6 +12,8 @@ import tempfile
 import pytest
 from pyspark.sql import SparkSession
 
+from vigil.session import prepare
+
 
 def data_dir(scale: str) -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], scale)
@@ -28,7 +30,7 @@ def spark():
     session.sparkContext.setLogLevel("ERROR")
     if not session.conf.get("spark.checkpoint.dir", None) and not session.sparkContext.getCheckpointDir():
         session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="vigil-tests-"))
-    yield session
+    yield prepare(session)
 
 
 @pytest.fixture(scope="session")
@@ -39,3 +41,9 @@ def small():
 @pytest.fixture(scope="session")
 def medium():
     return data_dir("sf0.01")
+
+
+@pytest.fixture(scope="session")
+def odd():
+    """A small table set with NULLs, repeated rows and repeated keys."""
+    return os.path.join(os.environ["TEST_DATA_DIR"], "odd")

@@ -17,7 +17,8 @@ def is_member() -> Column:
 
 
 def is_employee() -> Column:
-    return F.coalesce(F.col("role") == "employee", F.lit(False))
+    """Role exactly 'employee'; as a filter a NULL role is simply not an employee (and it pushes down)."""
+    return F.col("role") == "employee"
 
 
 def members(users: DataFrame, with_org: bool = True) -> DataFrame:
