@@ -11,6 +11,7 @@ version committed and writes nothing.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -66,7 +67,8 @@ def apply_batch(spark: SparkSession, folder: str, root: str, batch: DataFrame, b
     if is_committed(spark, root, batch_id):
         return
     tables = current_tables(spark, folder, root)
-    out = learning_activity(tables, batch)
+    batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
+    out = learning_activity(tables, batch, persist=True)
     write_snapshot(spark, {
         "graded": out["graded"],
         "new_attempts": out["new_attempts"],
@@ -75,6 +77,9 @@ def apply_batch(spark: SparkSession, folder: str, root: str, batch: DataFrame, b
         "certificates": out["certificates"],
         "quarantine": out["quarantine"],
     }, root, batch_id)
+    for df in out["persisted"]:
+        df.unpersist()
+    batch.unpersist()
 
 
 def run_learning_activity(spark: SparkSession, requests: DataFrame, folder: str, work_dir: str) -> DataFrame:
