@@ -34,10 +34,11 @@ def is_json_object(c: Column) -> Column:
 
 
 def string_array(c: Column) -> Column:
-    """Decode a JSON array of strings; anything else gives NULL."""
+    """Decode a JSON array of strings; anything else (a NULL element included) gives NULL."""
     v = F.try_parse_json(c)
     ok = F.schema_of_variant(v).isin("ARRAY<STRING>", "ARRAY<VOID>")
-    return F.when(ok, F.from_json(c, "array<string>"))
+    arr = F.from_json(c, "array<string>")
+    return F.when(ok & ~F.exists(arr, lambda x: x.isNull()), arr)
 
 
 def answer_map(c: Column) -> Column:

@@ -79,7 +79,7 @@ def onboard_users(users: DataFrame, feed: DataFrame, as_of) -> dict[str, DataFra
     last_active and created_at the job's time. Outcomes: 'invalid' (empty name
     or unknown actor), 'email_taken' (stored, or used by an earlier request), 'created'.
     """
-    actors = users.select(F.col("id").alias("actor_id"), F.col("org_id").alias("_actor_org"),
+    actors = users.dropDuplicates(["id"]).select(F.col("id").alias("actor_id"), F.col("org_id").alias("_actor_org"),
                           F.col("role").alias("_actor_role"))
     f = (feed.withColumn("email", _email(F.col("email"))).withColumn("name", trim_ws(F.col("name")))
          .join(actors, "actor_id", "left"))
@@ -120,7 +120,7 @@ def register_users(users: DataFrame, orgs: DataFrame, feed: DataFrame, as_of,
     outcome = (F.when(F.col("_taken") | ~F.col("_first"), "email_taken")
                .when(~has_org & F.lit(not allow_super_admin), "no_org").otherwise("created"))
     f = f.withColumn("outcome", outcome)
-    by_name = orgs.select(F.col("name").alias("org_name"), F.col("id").alias("_found"))
+    by_name = orgs.groupBy(F.col("name").alias("org_name")).agg(F.min("id").alias("_found"))
     f = f.join(by_name, "org_name", "left")
     needs_org = (F.col("outcome") == "created") & F.col("org_id").isNull() & F.col("_found").isNull() & has_org
     f = f.withColumn("_needs", needs_org)
@@ -148,7 +148,7 @@ def create_modules(modules: DataFrame, assignments: DataFrame, users: DataFrame,
                    as_of) -> dict[str, DataFrame]:
     """Add courses (difficulty Beginner and status draft unless given, 0 lessons, rating 0) and assign
     each to its creator's tenant when the creator has one."""
-    actors = users.select(F.col("id").alias("actor_id"), F.col("org_id").alias("assigned_org_id"))
+    actors = users.dropDuplicates(["id"]).select(F.col("id").alias("actor_id"), F.col("org_id").alias("assigned_org_id"))
     f = feed.join(actors, "actor_id", "left").withColumn("id", new_id("module", F.col("req")))
     made = f.select(
         "req", "assigned_org_id", "id", trim_ws(F.col("title")).alias("title"), F.col("description").cast("string"),
@@ -172,7 +172,7 @@ def assign_modules(assignments: DataFrame, users: DataFrame, feed: DataFrame, as
 
     The tenant is the request's org_id, or else the actor's.
     """
-    actors = users.select(F.col("id").alias("actor_id"), F.col("org_id").alias("_actor_org"))
+    actors = users.dropDuplicates(["id"]).select(F.col("id").alias("actor_id"), F.col("org_id").alias("_actor_org"))
     f = feed.join(actors, "actor_id", "left").withColumn("org_id", F.coalesce("org_id", "_actor_org"))
     f = f.where(F.col("org_id").isNotNull() & F.col("module_id").isNotNull())
     first = f.groupBy("org_id", "module_id").agg(F.min(F.struct("req", "due_date", "actor_id")).alias("r"))
@@ -212,7 +212,7 @@ def create_campaigns(sims: DataFrame, users: DataFrame, feed: DataFrame, as_of)
 
     Rejected when the actor is missing or no tenant results.
     """
-    actors = users.select(F.col("id").alias("actor_id"), F.col("org_id").alias("_actor_org"),
+    actors = users.dropDuplicates(["id"]).select(F.col("id").alias("actor_id"), F.col("org_id").alias("_actor_org"),
                           F.lit(True).alias("_known"))
     f = feed.join(actors, "actor_id", "left")
     org = F.when(F.col("_known"), F.coalesce("_actor_org", "org_id"))
@@ -291,14 +291,16 @@ def launch_campaigns(sims: DataFrame, users: DataFrame, events: DataFrame, feed:
     """
     cmd = (feed.groupBy("sim_id").agg(F.min(F.struct("ts", "req")).alias("c"))
            .select("sim_id", F.col("c.ts").alias("ts"), F.col("c.req").alias("req")))
-    camp = sims.select(F.col("id").alias("sim_id"), "org_id", "status", "target_dept")
+    camp = sims.dropDuplicates(["id"]).select(F.col("id").alias("sim_id"), "org_id", "status", "target_dept",
+                                              F.lit(True).alias("_found"))
     j = cmd.join(camp, "sim_id", "left")
     staff = users.where(F.col("role") == "employee").select(F.col("id").alias("user_id"), "org_id", "department")
-    targets = j.where(F.col("status").isNotNull() & (F.col("status") != "active")).join(staff, "org_id").where(
+    launchable = F.col("_found") & ~F.col("status").eqNullSafe("active")
+    targets = j.where(launchable).join(staff, "org_id").where(
         F.col("target_dept").isNull() | (F.col("department") == F.col("target_dept")))
     counts = _count_by(targets, "sim_id", "targets")
     j = j.join(counts, "sim_id", "left").withColumn("targets", F.coalesce("targets", F.lit(0)).cast("bigint"))
-    outcome = (F.when(F.col("status").isNull(), "not_found").when(F.col("status") == "active", "already_active")
+    outcome = (F.when(F.col("_found").isNull(), "not_found").when(F.col("status") == "active", "already_active")
                .when(F.col("targets") == 0, "no_targets").otherwise("launched"))
     j = j.withColumn("outcome", outcome)
     sent = targets.select(new_id("event", F.col("sim_id"), F.col("user_id"), F.col("req")).alias("id"), "sim_id",

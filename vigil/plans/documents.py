@@ -68,7 +68,7 @@ def org_stats_report(spark: SparkSession, folder: str) -> DataFrame:
                   [F.col("department")]),
         D.section(enrolment, "org_id", "completionByModule", ["module_id", "title", "category", "completed",
                                                               "enrolled"], [F.col("module_id")]),
-        D.section(funnel, "org_id", "simStats", ["id", "name", "type", "launched_at", "sent", "opened", "clicked",
+        D.section(funnel, "org_id", "simStats", ["name", "type", "launched_at", "sent", "opened", "clicked",
                                                  "submitted"], [D.desc_ts(F.col("created_at")), F.col("id")]),
     ]
     names = ["riskTrend", "deptBreakdown", "completionByModule", "simStats"]
@@ -93,8 +93,8 @@ def user_profile_report(spark: SparkSession, folder: str) -> DataFrame:
                   [F.col("module_id")]),
         D.section(certs, "user_id", "certs", ["module_id", "quiz_result_id", "score", "issued_at", "module_title",
                                               "category"], [D.desc_ts(F.col("issued_at")), F.col("quiz_result_id")]),
-        D.section(recent, "user_id", "simEvents", ["rank", "event_id", "name", "type", "event_type", "occurred_at"],
-                  [F.col("rank")]),
+        D.section(recent, "user_id", "simEvents", ["user_id", "rank", "event_id", "name", "type", "event_type",
+                                                   "occurred_at"], [F.col("rank")]),
     ]
     names = ["user", "progress", "certs", "simEvents"]
     people = t.users.select(F.col("id").alias("user_id"))
