@@ -459,3 +459,16 @@ def delete_orgs(tables, feed: DataFrame) -> dict[str, DataFrame]:
             "org_module_assignments": tables["org_module_assignments"].join(gone, "org_id", "left_anti"),
             "user_module_progress": tables["user_module_progress"].join(uid, "user_id", "left_anti"),
             "quiz_results": tables["quiz_results"].join(uid, "user_id", "left_anti")}
+
+
+def update_last_active(users: DataFrame, logins: DataFrame) -> dict[str, DataFrame]:
+    """Move each person's last_active to their latest sign-in (logins: user_id, ts); others keep theirs."""
+    latest = logins.groupBy("user_id").agg(F.max("ts").alias("last_active"))
+    stored = users.dropDuplicates(["id"]).select(F.col("id").alias("user_id"),
+                                                 F.col("last_active").alias("old_last_active"))
+    report = latest.join(stored, "user_id").select("user_id", "old_last_active", "last_active")
+    moved = latest.select(F.col("user_id").alias("id"), F.col("last_active").alias("_new"))
+    new = users.join(moved, "id", "left").select(
+        [F.coalesce("_new", "last_active").alias("last_active") if c == "last_active" else F.col(c)
+         for c in users.columns])
+    return {"report": report, "users": new}

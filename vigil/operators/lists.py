@@ -128,9 +128,14 @@ def user_directory(users: DataFrame, orgs: DataFrame, progress: DataFrame, assig
 
 
 def module_catalog(users: DataFrame, modules: DataFrame, lessons: DataFrame, progress: DataFrame,
-                   assignments: DataFrame, fanout: int = DEFAULT_FANOUT) -> DataFrame:
+                   assignments: DataFrame, fanout: int = DEFAULT_FANOUT, category: str | None = None,
+                   status: str | None = None, org_id: str | None = None) -> DataFrame:
     """The catalog as every user sees it: employees see published modules, other roles all modules.
 
+    ``category`` keeps one category; ``status`` keeps one status for every
+    viewer (employees included); ``org_id`` judges "assigned to org" against
+    that tenant instead of each viewer's own.
+
     Module-level figures are computed once per module, then the (small, fixed)
     catalog is replicated over ``fanout`` buckets and equi-joined to viewers by
     bucket and audience, so viewer rows never move to one task.
@@ -138,11 +143,18 @@ def module_catalog(users: DataFrame, modules: DataFrame, lessons: DataFrame, pro
     lesson_counts = lessons.groupBy("module_id").agg(F.count(F.lit(1)).alias("lesson_count"))
     platform = progress.groupBy("module_id").agg(
         F.count_if(F.col("completed") == 1).alias("done_rows"), F.count(F.lit(1)).alias("enrolled_users"))
-    audience = F.when(F.col("status") == "published", F.array(F.lit("employee"), F.lit("other"))).otherwise(
-        F.array(F.lit("other")))
+    if category is not None:
+        modules = modules.where(F.col("category") == category)
+    if status is not None:
+        modules = modules.where(F.col("status") == status)
+        audience = F.array(F.lit("employee"), F.lit("other"))
+    else:
+        audience = F.when(F.col("status") == "published", F.array(F.lit("employee"), F.lit("other"))).otherwise(
+            F.array(F.lit("other")))
     catalog = (modules.select(F.col("id").alias("module_id"), "title", "status", F.explode(audience).alias("audience"))
                .join(lesson_counts, "module_id", "left").join(platform, "module_id", "left"))
-    viewers = users.select(F.col("id").alias("viewer_id"), "org_id",
+    viewer_org = F.lit(org_id).cast("string") if org_id is not None else F.col("org_id")
+    viewers = users.select(F.col("id").alias("viewer_id"), viewer_org.alias("org_id"),
                            F.when(F.col("role") == "employee", "employee").otherwise("other").alias("audience"),
                            bucket_of(F.col("id"), fanout).alias("bucket"))
     pairs = viewers.join(replicate(catalog, fanout), ["bucket", "audience"])

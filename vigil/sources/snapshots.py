@@ -69,3 +69,9 @@ def read_version(spark: SparkSession, root: str, version: int, table: str) -> Da
         if df is not None:
             return df
     return None
+
+
+def commit_change(spark: SparkSession, result: dict, root: str, version: int) -> str:
+    """Commit every frame of a change result (new table versions, report, rejected rows) as ``version``."""
+    frames = {name: df for name, df in result.items() if isinstance(df, DataFrame)}
+    return write_snapshot(spark, frames, root, version)
