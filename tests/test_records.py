@@ -77,3 +77,10 @@ def test_last_active_and_committed_versions(spark):
     t = tableset(spark, users=again.select(*users.columns))
     assert check_integrity({k: v for k, v in t.items() if k in TABLES}).where(
         F.col("rule").isin("pk", "unique")).count() == 0
+
+
+def test_sizing_for_large_inputs():
+    from vigil.session import sizing_conf
+    conf = sizing_conf(100 * 2 ** 40, cores=8000)
+    assert int(conf["spark.sql.shuffle.partitions"]) == 409600
+    assert sizing_conf(1, cores=8)["spark.sql.shuffle.partitions"] == "16"

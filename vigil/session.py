@@ -63,3 +63,22 @@ def new_work_dir(spark: SparkSession, purpose: str) -> str:
 def table_path(folder: str, name: str) -> str:
     """Location of one table inside a table folder (``<folder>/<name>.parquet``)."""
     return os.path.join(folder, f"{name}.parquet")
+
+
+def sizing_conf(input_bytes: int, target_partition_bytes: int = 256 << 20, cores: int | None = None) -> dict[str, str]:
+    """Settings that keep shuffle and scan partitions near ``target_partition_bytes`` for a given input size.
+
+    The initial shuffle partition count covers the input at the target size
+    (at least two waves of ``cores`` when given); AQE then coalesces small
+    partitions and splits skewed ones at run time. Apply at session build time
+    or with ``spark.conf.set`` before a job.
+    """
+    partitions = max(1, -(-int(input_bytes) // target_partition_bytes))
+    if cores:
+        partitions = max(partitions, 2 * cores)
+    return {
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.files.maxPartitionBytes": str(target_partition_bytes),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(target_partition_bytes),
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(4 * target_partition_bytes),
+    }
