@@ -114,9 +114,13 @@ def test_learning_stream_equals_batch(spark, small, drip):
     t = TableSet(spark, small)
     paths = _split(small, "api_requests", os.path.join(drip, "in"), "seq")
     _publish(paths[:2])
-    run_learning_activity(spark, _stream(spark, os.path.join(drip, "in"), "api_requests"), small, drip)
+    run_learning_activity(spark, _stream(spark, os.path.join(drip, "in"), "api_requests"), small, drip,
+                          compact_every=2)
     _publish(paths[2:])
-    graded = run_learning_activity(spark, _stream(spark, os.path.join(drip, "in"), "api_requests"), small, drip)
+    graded = run_learning_activity(spark, _stream(spark, os.path.join(drip, "in"), "api_requests"), small, drip,
+                                   compact_every=2)
+    from vigil.sources.snapshots import committed_versions
+    assert committed_versions(spark, f"{drip}/state/compacted")
     batch = A.learning_activity(t, t.api_requests)["graded"]
     assert graded.count() == graded.select("seq").distinct().count()
     assert sorted(rows(graded.collect())) == sorted(rows(batch.collect()))

@@ -18,20 +18,29 @@ from pyspark.sql import functions as F
 
 from vigil.operators.activity import GRADED_COLUMNS, learning_activity
 from vigil.sources import TableSet
-from vigil.sources.snapshots import committed_versions, is_committed, write_snapshot
+from vigil.sources.snapshots import committed_versions, is_committed, latest_version, read_version, write_snapshot
 from vigil.streaming.io import run_to_end
 
 GRADED_SCHEMA = "seq bigint, user_id string, quiz_id string, correct int, questions int, score int, passed int"
 
 
-def _versions(spark: SparkSession, root: str, table: str) -> DataFrame | None:
-    """Every committed version's rows of a change table, with their version number."""
-    if not committed_versions(spark, root):
+COMPACTED = ("quiz_results", "user_module_progress", "users")
+
+
+def _versions(spark: SparkSession, root: str, table: str, after: int = -1) -> DataFrame | None:
+    """Rows of a change table from every committed version newer than ``after``, with the version number ``v``."""
+    versions = [v for v in committed_versions(spark, root) if v > after]
+    if not versions:
         return None
     try:
-        return spark.read.option("basePath", root).parquet(f"{root}/v=*/{table}.parquet")
+        rows = spark.read.option("basePath", root).parquet(f"{root}/v=*/{table}.parquet")
     except AnalysisException:
         return None
+    return rows.where(F.col("v").isin(versions))
+
+
+def _compacted_root(root: str) -> str:
+    return f"{root}/compacted"
 
 
 def _latest(base: DataFrame, changes: DataFrame | None, keys: list[str]) -> DataFrame:
@@ -42,16 +51,20 @@ def _latest(base: DataFrame, changes: DataFrame | None, keys: list[str]) -> Data
 
 
 def current_tables(spark: SparkSession, folder: str, root: str) -> TableSet:
-    """Base tables merged with every committed change version."""
+    """Base tables (the latest compaction, else the folder) merged with every newer committed change version."""
     t = TableSet(spark, folder)
+    base = latest_version(spark, _compacted_root(root))
+    after = -1 if base is None else base
+    if base is not None:
+        t = t.replace(**{name: read_version(spark, _compacted_root(root), base, name) for name in COMPACTED})
     overrides = {}
-    attempts = _versions(spark, root, "new_attempts")
+    attempts = _versions(spark, root, "new_attempts", after)
     if attempts is not None:
         overrides["quiz_results"] = t.quiz_results.unionByName(attempts.select(*t.quiz_results.columns))
-    progress = _versions(spark, root, "touched_progress")
+    progress = _versions(spark, root, "touched_progress", after)
     if progress is not None:
         overrides["user_module_progress"] = _latest(t.user_module_progress, progress, ["user_id", "module_id"])
-    scores = _versions(spark, root, "new_scores")
+    scores = _versions(spark, root, "new_scores", after)
     if scores is not None:
         newest = scores.groupBy("user_id").agg(F.max_by("risk_score", "v").alias("_s")).select(
             F.col("user_id").alias("id"), "_s", F.lit(True).alias("_hit"))
@@ -62,8 +75,19 @@ def current_tables(spark: SparkSession, folder: str, root: str) -> TableSet:
     return t.replace(**overrides)
 
 
-def apply_batch(spark: SparkSession, folder: str, root: str, batch: DataFrame, batch_id: int) -> None:
-    """Apply one micro-batch of requests and commit its changes as version ``batch_id``."""
+def compact(spark: SparkSession, folder: str, root: str, version: int) -> None:
+    """Write the current tables as a compacted base, cutting the lineage of later micro-batches."""
+    tables = current_tables(spark, folder, root)
+    write_snapshot(spark, {name: tables[name] for name in COMPACTED}, _compacted_root(root), version)
+
+
+def apply_batch(spark: SparkSession, folder: str, root: str, batch: DataFrame, batch_id: int,
+                compact_every: int = 25) -> None:
+    """Apply one micro-batch of requests and commit its changes as version ``batch_id``.
+
+    Every ``compact_every`` versions the current tables are compacted into a
+    new base, so rebuilding them never reads more than that many versions.
+    """
     if is_committed(spark, root, batch_id):
         return
     tables = current_tables(spark, folder, root)
@@ -80,13 +104,19 @@ def apply_batch(spark: SparkSession, folder: str, root: str, batch: DataFrame, b
     for df in out["persisted"]:
         df.unpersist()
     batch.unpersist()
+    base = latest_version(spark, _compacted_root(root))
+    newer = [v for v in committed_versions(spark, root) if base is None or v > base]
+    if len(newer) >= compact_every:
+        compact(spark, folder, root, batch_id)
 
 
-def run_learning_activity(spark: SparkSession, requests: DataFrame, folder: str, work_dir: str) -> DataFrame:
+def run_learning_activity(spark: SparkSession, requests: DataFrame, folder: str, work_dir: str,
+                          compact_every: int = 25) -> DataFrame:
     """Run the learning-activity stream over what is available and return every graded submission."""
     root = f"{work_dir}/state"
     unique = requests.dropDuplicates(["seq"])
-    writer = unique.writeStream.foreachBatch(lambda df, bid: apply_batch(spark, folder, root, df, bid))
+    writer = unique.writeStream.foreachBatch(
+        lambda df, bid: apply_batch(spark, folder, root, df, bid, compact_every))
     run_to_end(writer, f"{work_dir}/checkpoint-learning")
     graded = _versions(spark, root, "graded")
     if graded is None:
