@@ -1,4 +1,4 @@
-"""SQL fragments shared by the reference statements (DuckDB dialect, raw tables as views)."""
+"""SQL fragments shared by the SQL statements of the results (DuckDB dialect, raw tables as views)."""
 
 # People who count as members of an org: any role but exactly 'super_admin'.
 MEMBER = "(u.role IS DISTINCT FROM 'super_admin')"
