@@ -84,3 +84,14 @@ def test_sizing_for_large_inputs():
     conf = sizing_conf(100 * 2 ** 40, cores=8000)
     assert int(conf["spark.sql.shuffle.partitions"]) == 409600
     assert sizing_conf(1, cores=8)["spark.sql.shuffle.partitions"] == "16"
+
+
+def test_visible_rows_by_role(spark):
+    from vigil.operators.lists import visible_rows
+    viewers = table(spark, "users", [{"id": "sa", "role": "super_admin"}, {"id": "ad", "org_id": "o", "role": "org_admin"},
+                                     {"id": "an", "org_id": None, "role": "analyst"},
+                                     {"id": "em", "org_id": "o", "role": "employee"}])
+    certs = frame(spark, "user_id string, org_id string, module_id string", [
+        ("em", "o", "m1"), ("x", "o", "m2"), ("y", "p", "m3"), ("z", None, "m4")])
+    got = sorted((r.viewer_id, r.module_id) for r in visible_rows(certs, viewers).collect())
+    assert got == [("ad", "m1"), ("ad", "m2"), ("em", "m1"), ("sa", "m1"), ("sa", "m2"), ("sa", "m3"), ("sa", "m4")]

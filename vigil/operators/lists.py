@@ -43,6 +43,36 @@ def scope_rows(users: DataFrame, fanout: int = DEFAULT_FANOUT) -> DataFrame:
     return platform.unionByName(tenant).unionByName(own)
 
 
+def visible_rows(rows: DataFrame, viewers: DataFrame, org_col: str | None = "org_id",
+                 owner_col: str | None = "user_id", fanout: int = DEFAULT_FANOUT) -> DataFrame:
+    """Rows of any per-person or per-tenant frame that each viewer may see, with the viewer's id.
+
+    ``viewers``: id, org_id, role. A super_admin sees every row; an org_admin or
+    analyst sees rows whose ``org_col`` is their (non-NULL) org; everyone else
+    sees rows whose ``owner_col`` is themselves. A NULL org or owner matches
+    nothing. Returns ``rows`` plus ``viewer_id``.
+    """
+    role = F.col("role")
+    v = viewers.select(F.col("id").alias("viewer_id"), F.col("org_id").alias("_v_org"), "role")
+    parts = []
+    admins = replicate(v.where(role == "super_admin").select("viewer_id"), fanout)
+    spread = rows.withColumn("bucket", bucket_of(F.xxhash64(*[F.col(c) for c in rows.columns]), fanout))
+    parts.append(admins.join(spread, "bucket").drop("bucket"))
+    if org_col is not None:
+        tenant = v.where(role.isin("org_admin", "analyst") & F.col("_v_org").isNotNull()).select("viewer_id",
+                                                                                               "_v_org")
+        parts.append(tenant.join(rows, tenant["_v_org"] == rows[org_col]).drop("_v_org"))
+    if owner_col is not None:
+        own = v.where(~F.coalesce(role.isin("super_admin", "org_admin", "analyst"), F.lit(False))).select(
+            "viewer_id")
+        parts.append(own.join(rows, own["viewer_id"] == rows[owner_col]))
+    cols = ["viewer_id"] + rows.columns
+    out = parts[0].select(cols)
+    for p in parts[1:]:
+        out = out.unionByName(p.select(cols))
+    return out
+
+
 def user_search(users: DataFrame, searches: DataFrame) -> DataFrame:
     """Directory search: per search (department, term), members in exactly that department whose
     name or email contains the term under SQL LIKE rules with ASCII-only case folding."""
