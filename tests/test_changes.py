@@ -123,3 +123,24 @@ def test_creates_report_every_request(spark):
         (1, "Acme", "name_taken"), (2, "Acme Labs", "created"), (3, "Acme Labs", "repeat"), (4, "", "invalid")]
     made = out["organizations"].where(F.col("name") == "Acme Labs").collect()
     assert len(made) == 1 and made[0].plan == "Starter" and made[0].status == "active"
+
+
+def test_role_changes_need_an_admin_and_renames_need_a_free_name(spark):
+    users = table(spark, "users", [{"id": "a", "name": "A", "role": "org_admin"},
+                                   {"id": "e", "name": "E", "role": "employee"}])
+    feed = frame(spark, "req int, id string, actor_id string, name string, department string, role string", [
+        (1, "e", "e", None, None, "org_admin"), (2, "a", "a", None, "HR", None)])
+    out = C.patch_users(users, feed)["table"]
+    assert {r.id: (r.role, r.department) for r in out.collect()} == {"a": ("org_admin", "HR"), "e": ("employee", None)}
+    promoted = C.patch_users(users, frame(spark, "req int, id string, actor_id string, name string, "
+                                                 "department string, role string", [(1, "e", "a", None, None,
+                                                                                     "analyst")]))["table"]
+    assert {r.id: r.role for r in promoted.collect()}["e"] == "analyst"
+    orgs = table(spark, "organizations", [{"id": "o", "name": "Acme"}, {"id": "p", "name": "Beta"}])
+    renames = frame(spark, "req int, id string, name string, plan string, status string, industry string", [
+        (1, "p", "Acme", None, None, None), (2, "o", "Gamma", None, "trial", None),
+        (3, "p", "Gamma", None, None, None), (4, "o", " Acme ", "Enterprise", None, None)])
+    out = C.patch_orgs(orgs, renames)
+    assert sorted(r.req for r in out["rejected"].collect()) == [1, 3]
+    assert {r.id: (r.name, r.plan, r.status) for r in out["table"].collect()} == {
+        "o": ("Acme", "Enterprise", "trial"), "p": ("Beta", None, None)}

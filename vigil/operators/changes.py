@@ -252,6 +252,40 @@ def apply_patches(table: DataFrame, feed: DataFrame, columns: list[str],
     return {"report": touched, "table": new}
 
 
+ADMIN_ROLES = ("super_admin", "org_admin")
+
+
+def patch_users(users: DataFrame, feed: DataFrame) -> dict[str, DataFrame]:
+    """Partial updates of people (name, department, role): a role change counts only when its actor is an admin.
+
+    Feed: req, id, actor_id, name, department, role.
+    """
+    actors = users.dropDuplicates(["id"]).select(F.col("id").alias("actor_id"), F.col("role").alias("_actor_role"))
+    f = feed.join(actors, "actor_id", "left")
+    f = f.withColumn("role", F.when(F.col("_actor_role").isin(*ADMIN_ROLES), F.col("role")))
+    return apply_patches(users, f.drop("_actor_role"), ["name", "department", "role"])
+
+
+def patch_orgs(orgs: DataFrame, feed: DataFrame) -> dict[str, DataFrame]:
+    """Partial updates of tenants (name, plan, status, industry); a rename to a name another tenant
+    holds (or another request in the feed took first) is refused and reported in ``rejected``.
+
+    Feed: req, id, name, plan, status, industry.
+    """
+    f = feed.withColumn("name", blank_to_null(trim_ws(F.col("name"))))
+    held = orgs.select(F.col("name"), F.col("id").alias("_holder"))
+    renames = f.where(F.col("name").isNotNull()).join(held, "name", "left")
+    clash = renames.where(F.col("_holder").isNotNull() & (F.col("_holder") != F.col("id")))
+    first = Window.partitionBy("name").orderBy("req")
+    raced = (renames.where(F.col("_holder").isNull()).withColumn("_n", F.row_number().over(first))
+             .where(F.col("_n") > 1))
+    refused = clash.select("req").unionByName(raced.select("req")).distinct()
+    ok = f.join(refused, "req", "left_anti")
+    out = apply_patches(orgs, ok, ["name", "plan", "status", "industry"])
+    out["rejected"] = f.join(refused, "req", "left_semi").withColumn("reason", F.lit("name_taken"))
+    return out
+
+
 def replace_quizzes(quizzes: DataFrame, questions: DataFrame, feed: DataFrame, as_of) -> dict[str, DataFrame]:
     """Upsert each module's quiz from a definition, keeping an existing quiz id, and replace all its
     questions with the definition's, in definition order. An omitted pass mark resets to 70.
