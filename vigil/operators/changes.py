@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vigil.functions.text import blank_to_null, initials, trim_ws
@@ -34,9 +34,15 @@ def _ts(value) -> Column:
 
 
 def _first_per(df: DataFrame, key: list[str], order: str = "req") -> DataFrame:
-    """Flag the first request per key (by ``order``) as ``_first``."""
-    w = Window.partitionBy(*key).orderBy(order)
-    return df.withColumn("_first", F.row_number().over(w) == 1)
+    """Flag the first request per key (by ``order``) as ``_first``.
+
+    A min aggregate joined back (not a window), so a key repeated by a large
+    share of the feed is combined map-side instead of sorted in one task.
+    """
+    names = [f"_key{i}" for i in range(len(key))]
+    first = df.groupBy(*[F.col(k).alias(n) for k, n in zip(key, names)]).agg(F.min(order).alias("_first_order"))
+    joined = df.join(first, [F.col(k).eqNullSafe(F.col(n)) for k, n in zip(key, names)], "left")
+    return joined.select(*df.columns, (F.col(order) == F.col("_first_order")).alias("_first"))
 
 
 def _count_by(df: DataFrame, key: str, name: str) -> DataFrame:
@@ -123,9 +129,8 @@ def register_users(users: DataFrame, orgs: DataFrame, feed: DataFrame, as_of,
     by_name = orgs.groupBy(F.col("name").alias("org_name")).agg(F.min("id").alias("_found"))
     f = f.join(by_name, "org_name", "left")
     needs_org = (F.col("outcome") == "created") & F.col("org_id").isNull() & F.col("_found").isNull() & has_org
-    f = f.withColumn("_needs", needs_org)
-    w = Window.partitionBy("org_name", "_needs").orderBy("req")
-    f = f.withColumn("created_org", F.col("_needs") & (F.row_number().over(w) == 1))
+    f = _first_per(f.withColumn("_needs", needs_org).drop("_first"), ["org_name", "_needs"])
+    f = f.withColumn("created_org", F.col("_needs") & F.col("_first"))
     f = f.withColumn("_org", F.coalesce(F.col("org_id"), F.col("_found"),
                                         F.when(F.col("_needs"), new_id("org", F.col("org_name")))))
     made_orgs = f.where("created_org").select(
@@ -276,9 +281,7 @@ def patch_orgs(orgs: DataFrame, feed: DataFrame) -> dict[str, DataFrame]:
     held = orgs.select(F.col("name"), F.col("id").alias("_holder"))
     renames = f.where(F.col("name").isNotNull()).join(held, "name", "left")
     clash = renames.where(F.col("_holder").isNotNull() & (F.col("_holder") != F.col("id")))
-    first = Window.partitionBy("name").orderBy("req")
-    raced = (renames.where(F.col("_holder").isNull()).withColumn("_n", F.row_number().over(first))
-             .where(F.col("_n") > 1))
+    raced = _first_per(renames.where(F.col("_holder").isNull()), ["name"]).where(~F.col("_first"))
     refused = clash.select("req").unionByName(raced.select("req")).distinct()
     ok = f.join(refused, "req", "left_anti")
     out = apply_patches(orgs, ok, ["name", "plan", "status", "industry"])
