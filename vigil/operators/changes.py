@@ -376,6 +376,12 @@ def delete_campaigns(sims: DataFrame, events: DataFrame, feed: DataFrame) -> dic
             "simulation_events": events.join(gone.withColumnRenamed("id", "sim_id"), "sim_id", "left_anti")}
 
 
+def _removed(count: str) -> Column:
+    """A removed-row count of the report: 0 for a blocked request or when nothing matched."""
+    return F.when(F.col("outcome") == "blocked", F.lit(0)).otherwise(
+        F.coalesce(F.col(count), F.lit(0))).cast("bigint").alias(count)
+
+
 def _user_references(tables) -> DataFrame:
     """(user_id, owner_org, owner_sim) for every row that names a user through a blocking reference.
 
@@ -409,11 +415,11 @@ def delete_users(tables, feed: DataFrame) -> dict[str, DataFrame]:
     judged = asked.join(blockers, "user_id", "left").withColumn(
         "outcome", F.when(F.col("_blocked"), "blocked").otherwise("deleted"))
     gone = judged.where(F.col("outcome") == "deleted").select("user_id")
-    n_prog = _count_by(progress.join(gone, "user_id", "left_semi"), "user_id", "removed_progress")
-    n_res = _count_by(results.join(gone, "user_id", "left_semi"), "user_id", "removed_results")
+    # Counted for every requested person (not only the deleted ones) so the verdict is computed once.
+    n_prog = _count_by(progress.join(asked, "user_id", "left_semi"), "user_id", "removed_progress")
+    n_res = _count_by(results.join(asked, "user_id", "left_semi"), "user_id", "removed_results")
     report = judged.join(n_prog, "user_id", "left").join(n_res, "user_id", "left").select(
-        "user_id", "outcome", F.coalesce("removed_progress", F.lit(0)).cast("bigint").alias("removed_progress"),
-        F.coalesce("removed_results", F.lit(0)).cast("bigint").alias("removed_results"))
+        "user_id", "outcome", *[_removed(c) for c in ("removed_progress", "removed_results")])
     return {"report": report,
             "users": users.join(gone.withColumnRenamed("user_id", "id"), "id", "left_anti"),
             "user_module_progress": progress.join(gone, "user_id", "left_anti"),
@@ -435,17 +441,18 @@ def delete_modules(tables, feed: DataFrame) -> dict[str, DataFrame]:
         "outcome", F.when(F.col("_blocked"), "blocked").otherwise("deleted"))
     gone = judged.where(F.col("outcome") == "deleted").select("module_id")
     gone_quiz = quiz_of.join(gone, "module_id", "left_semi")
-    results = tables["quiz_results"].join(gone_quiz, "quiz_id", "left")
-    n_les = _count_by(tables["lessons"].join(gone, "module_id", "left_semi"), "module_id", "removed_lessons")
-    n_res = _count_by(results.where(F.col("module_id").isNotNull()), "module_id", "removed_results")
-    n_prog = _count_by(tables["user_module_progress"].join(gone, "module_id", "left_semi"), "module_id",
+    # Counted for every requested module (not only the deleted ones) so the verdict is computed once.
+    asked_quiz = quiz_of.join(asked, "module_id", "left_semi")
+    n_les = _count_by(tables["lessons"].join(asked, "module_id", "left_semi"), "module_id", "removed_lessons")
+    n_res = _count_by(tables["quiz_results"].join(asked_quiz, "quiz_id"), "module_id", "removed_results")
+    n_prog = _count_by(tables["user_module_progress"].join(asked, "module_id", "left_semi"), "module_id",
                        "removed_progress")
-    n_asg = _count_by(tables["org_module_assignments"].join(gone, "module_id", "left_semi"), "module_id",
+    n_asg = _count_by(tables["org_module_assignments"].join(asked, "module_id", "left_semi"), "module_id",
                       "removed_assignments")
     report = judged
     for part in (n_les, n_res, n_prog, n_asg):
         report = report.join(part, "module_id", "left")
-    report = report.select("module_id", "outcome", *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in (
+    report = report.select("module_id", "outcome", *[_removed(c) for c in (
         "removed_lessons", "removed_results", "removed_progress", "removed_assignments")])
     return {"report": report,
             "training_modules": modules.join(gone.withColumnRenamed("module_id", "id"), "id", "left_anti"),
@@ -476,16 +483,19 @@ def delete_orgs(tables, feed: DataFrame) -> dict[str, DataFrame]:
     gone = judged.where(F.col("outcome") == "deleted").select("org_id")
     gone_users = people.join(gone, "org_id", "left_semi")
     gone_sims = sims.select(F.col("id").alias("sim_id"), "org_id").join(gone, "org_id", "left_semi")
-    events_per_sim = _count_by(tables["simulation_events"].join(gone_sims.select("sim_id"), "sim_id", "left_semi"),
+    # Counted for every requested tenant (not only the deleted ones) so the verdict is computed once;
+    # events are counted per campaign first, so a large campaign adds one partial row per task.
+    asked_sims = sims.select(F.col("id").alias("sim_id"), "org_id").join(asked, "org_id", "left_semi")
+    events_per_sim = _count_by(tables["simulation_events"].join(asked_sims.select("sim_id"), "sim_id", "left_semi"),
                                "sim_id", "n")
-    n_users = _count_by(gone_users, "org_id", "removed_users")
-    n_sims = _count_by(gone_sims, "org_id", "removed_campaigns")
-    n_events = (events_per_sim.join(gone_sims, "sim_id").groupBy("org_id")
+    n_users = _count_by(people.join(asked, "org_id", "left_semi"), "org_id", "removed_users")
+    n_sims = _count_by(asked_sims, "org_id", "removed_campaigns")
+    n_events = (events_per_sim.join(asked_sims, "sim_id").groupBy("org_id")
                 .agg(F.sum("n").alias("removed_events")))
     report = judged
     for part in (n_users, n_sims, n_events):
         report = report.join(part, "org_id", "left")
-    report = report.select("org_id", "outcome", *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in (
+    report = report.select("org_id", "outcome", *[_removed(c) for c in (
         "removed_users", "removed_campaigns", "removed_events")])
     uid = gone_users.select("user_id")
     return {"report": report,
