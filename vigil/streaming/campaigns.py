@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from vigil.operators.population import STAGES
 from vigil.operators.requests import TRACK_EVENTS
 from vigil.functions.parse import is_json
+from vigil.sources.snapshots import is_committed, read_version, write_snapshot
 from vigil.streaming.io import changelog_writer, read_changelog, run_to_end
 
 FUNNEL_SCHEMA = "sim_id string, sent bigint, opened bigint, clicked bigint, submitted bigint"
@@ -49,18 +50,43 @@ def run_campaign_hourly(spark: SparkSession, events: DataFrame, work_dir: str) -
     return read_changelog(spark, sink, ["sim_id", "event_type", "hour"], HOURLY_SCHEMA)
 
 
-def new_tracked_events(requests: DataFrame, sims: DataFrame, events: DataFrame) -> DataFrame:
+def snapshot_keys(spark: SparkSession, sims: DataFrame, events: DataFrame, work_dir: str) -> dict[str, DataFrame]:
+    """The snapshot's lookup keys for tracking, written once into the work folder.
+
+    A stream-static join re-runs its static side every micro-batch; reading these
+    narrow, already distinct key tables costs far less than re-scanning and
+    deduplicating the event log each time. A restarted job reuses them.
+    """
+    keys = {
+        "active": sims.where(F.col("status") == "active").select(F.col("id").alias("sim_id")).distinct(),
+        "sent": events.where((F.col("event_type") == "sent") & F.col("user_id").isNotNull()).select(
+            "sim_id", "user_id").distinct(),
+        "stored": events.where(F.col("user_id").isNotNull()).select(*TRACK_KEY).distinct(),
+    }
+    root = f"{work_dir}/snapshot-keys"
+    if not is_committed(spark, root, 0):
+        write_snapshot(spark, keys, root, 0)
+    return {name: read_version(spark, root, 0, name) for name in keys}
+
+
+def new_tracked_events(requests: DataFrame, sims: DataFrame, events: DataFrame,
+                       keys: dict[str, DataFrame] | None = None) -> DataFrame:
     """Tracking hits that add an event: valid body and type, active campaign, a stored 'sent'
     for the person, key not stored yet; each key once across all micro-batches.
 
-    Campaign state and stored events are the given snapshot (stream-static joins).
+    Campaign state and stored events are the given snapshot (stream-static joins),
+    or its precomputed ``keys`` (active, sent, stored) when given.
     """
     hits = requests.where((F.col("kind") == "track") & F.col("event_type").isin(*TRACK_EVENTS)
                           & (F.col("payload").isNull() | is_json(F.col("payload"))))
-    active = sims.where(F.col("status") == "active").select(F.col("id").alias("sim_id"))
-    sent = events.where((F.col("event_type") == "sent") & F.col("user_id").isNotNull()).select(
-        "sim_id", "user_id").distinct()
-    stored = events.where(F.col("user_id").isNotNull()).select(*TRACK_KEY).distinct()
+    if keys is None:
+        keys = {
+            "active": sims.where(F.col("status") == "active").select(F.col("id").alias("sim_id")),
+            "sent": events.where((F.col("event_type") == "sent") & F.col("user_id").isNotNull()).select(
+                "sim_id", "user_id").distinct(),
+            "stored": events.where(F.col("user_id").isNotNull()).select(*TRACK_KEY).distinct(),
+        }
+    active, sent, stored = keys["active"], keys["sent"], keys["stored"]
     fresh = (hits.join(active, "sim_id", "left_semi").join(sent, ["sim_id", "user_id"], "left_semi")
              .join(stored, TRACK_KEY, "left_anti"))
     return fresh.select("sim_id", "user_id", "event_type", F.col("ts").alias("occurred_at"),
@@ -71,7 +97,8 @@ def run_track_events(spark: SparkSession, requests: DataFrame, sims: DataFrame,
                      work_dir: str) -> DataFrame:
     """Append new tracked events to an event sink (exactly once per key), then read the sink."""
     sink = f"{work_dir}/tracked"
-    writer = new_tracked_events(requests, sims, events).writeStream.format("parquet").option("path", sink)
+    keys = snapshot_keys(spark, sims, events, work_dir)
+    writer = new_tracked_events(requests, sims, events, keys).writeStream.format("parquet").option("path", sink)
     run_to_end(writer, f"{work_dir}/checkpoint-tracked")
     return spark.read.schema("sim_id string, user_id string, event_type string, occurred_at timestamp, "
                              "metadata string").parquet(sink)
