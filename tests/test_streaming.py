@@ -121,6 +121,12 @@ def test_learning_stream_equals_batch(spark, small, drip):
                                    compact_every=2)
     from vigil.sources.snapshots import committed_versions
     assert committed_versions(spark, f"{drip}/state/compacted")
-    batch = A.learning_activity(t, t.api_requests)["graded"]
+    batch_out = A.learning_activity(t, t.api_requests)
+    batch = batch_out["graded"]
     assert graded.count() == graded.select("seq").distinct().count()
     assert sorted(rows(graded.collect())) == sorted(rows(batch.collect()))
+    # the scores the stream left equal the batch job's rescoring
+    from vigil.streaming.learning import current_tables
+    streamed = {r.id: r.risk_score for r in current_tables(spark, small, f"{drip}/state").users.collect()}
+    batched = {r.id: r.risk_score for r in batch_out["users"].collect()}
+    assert streamed == batched
