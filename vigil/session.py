@@ -21,6 +21,24 @@ JOB_CONF = {
 }
 
 
+# Streaming state (deduplication keys, per-campaign counts, per-person scores) grows with the data; RocksDB keeps
+# it off the JVM heap on local disk, and changelog checkpointing uploads only what changed per micro-batch.
+STREAM_CONF = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+
+def prepare_streaming(spark: SparkSession) -> SparkSession:
+    """Job settings plus the state-store settings for new streaming queries (existing checkpoints keep theirs)."""
+    prepare(spark)
+    for key, value in STREAM_CONF.items():
+        if spark.conf.get(key, None) != value:
+            spark.conf.set(key, value)
+    return spark
+
+
 def prepare(spark: SparkSession) -> SparkSession:
     """Apply the runtime SQL settings the jobs depend on."""
     for key, value in JOB_CONF.items():

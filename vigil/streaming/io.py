@@ -6,6 +6,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vigil.session import prepare_streaming
 from vigil.sources.schemas import RAW
 from vigil.sources.tables import typed_columns
 
@@ -47,6 +48,7 @@ def read_changelog(spark: SparkSession, path: str, keys: list[str], schema: str)
 
 def run_to_end(query_writer, checkpoint: str):
     """Start a stream over everything available now, wait for it, and return the query."""
+    prepare_streaming(SparkSession.getActiveSession())
     q = query_writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     q.awaitTermination()
     return q
