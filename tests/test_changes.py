@@ -144,3 +144,14 @@ def test_role_changes_need_an_admin_and_renames_need_a_free_name(spark):
     assert sorted(r.req for r in out["rejected"].collect()) == [1, 3]
     assert {r.id: (r.name, r.plan, r.status) for r in out["table"].collect()} == {
         "o": ("Acme", "Enterprise", "trial"), "p": ("Beta", None, None)}
+
+
+def test_lesson_patches_must_name_their_module(spark):
+    lessons = table(spark, "lessons", [{"id": "l1", "module_id": "m", "title": "One", "order_index": 3},
+                                       {"id": "l2", "module_id": "m", "title": "Two", "order_index": 4}])
+    feed = frame(spark, "req int, id string, module_id string, title string, content string, video_url string, "
+                        "order_index int, duration string",
+                 [(1, "l1", "m", "", None, None, 0, None), (2, "l2", "other", "Moved", None, None, 9, None)])
+    out = C.patch_lessons(lessons, feed)
+    assert {r.id: (r.title, r.order_index) for r in out["table"].collect()} == {"l1": ("One", 0), "l2": ("Two", 4)}
+    assert [r.req for r in out["rejected"].collect()] == [2]
