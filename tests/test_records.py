@@ -95,3 +95,21 @@ def test_visible_rows_by_role(spark):
         ("em", "o", "m1"), ("x", "o", "m2"), ("y", "p", "m3"), ("z", None, "m4")])
     got = sorted((r.viewer_id, r.module_id) for r in visible_rows(certs, viewers).collect())
     assert got == [("ad", "m1"), ("ad", "m2"), ("em", "m1"), ("sa", "m1"), ("sa", "m2"), ("sa", "m3"), ("sa", "m4")]
+
+
+def test_typed_snapshot_round_trip(spark, small):
+    from vigil.plans.quality import snapshot_tables
+    from vigil.sources import TableSet
+    root = os.path.join(durable_root(spark), "vigil-snapshot-tests", uuid.uuid4().hex)
+    snapshot_tables(spark, small, root, 1)
+    t = TableSet(spark, small)
+    for name in TABLES:
+        back = read_version(spark, root, 1, name)
+        assert back.count() == t[name].count()
+        assert "password_hash" not in back.columns
+    events = read_version(spark, root, 1, "simulation_events")
+    assert dict(events.dtypes)["metadata_value"] == "variant"
+    progress = read_version(spark, root, 1, "user_module_progress")
+    assert dict(progress.dtypes)["completed_at"] == "timestamp"
+    questions = read_version(spark, root, 1, "quiz_questions")
+    assert dict(questions.dtypes)["options"] == "array<string>"
