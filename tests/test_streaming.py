@@ -130,3 +130,16 @@ def test_learning_stream_equals_batch(spark, small, drip):
     streamed = {r.id: r.risk_score for r in current_tables(spark, small, f"{drip}/state").users.collect()}
     batched = {r.id: r.risk_score for r in batch_out["users"].collect()}
     assert streamed == batched
+
+
+def test_replayed_micro_batch_writes_nothing(spark, small, drip):
+    from vigil.sources.snapshots import committed_versions
+    from vigil.streaming.learning import apply_batch, ensure_aggregates
+    root = f"{drip}/state"
+    ensure_aggregates(spark, small, root)
+    requests = TableSet(spark, small).api_requests.dropDuplicates(["seq"])
+    apply_batch(spark, small, root, requests, 0)
+    first = spark.read.parquet(f"{root}/v=0/graded.parquet").count()
+    apply_batch(spark, small, root, requests, 0)  # the same batch delivered again after a restart
+    assert committed_versions(spark, root) == [0]
+    assert spark.read.parquet(f"{root}/v=0/graded.parquet").count() == first
