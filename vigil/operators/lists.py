@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vigil.functions.text import contains_like
-from vigil.operators.population import (assigned_per_org, completed_modules_per_user, is_member, progress_per_user,
+from vigil.operators.population import (assigned_per_org, is_member, progress_per_user,
                                         quiz_modules)
 
 DEFAULT_FANOUT = 32
