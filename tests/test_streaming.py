@@ -143,3 +143,17 @@ def test_replayed_micro_batch_writes_nothing(spark, small, drip):
     apply_batch(spark, small, root, requests, 0)  # the same batch delivered again after a restart
     assert committed_versions(spark, root) == [0]
     assert spark.read.parquet(f"{root}/v=0/graded.parquet").count() == first
+
+
+def test_bounded_dedup_state_with_a_wide_window_is_exact(spark, small, drip):
+    t = TableSet(spark, small)
+    paths = _split(small, "api_requests", os.path.join(drip, "in"), "seq")
+    _publish(paths)
+    exact = run_track_events(spark, _stream(spark, os.path.join(drip, "in"), "api_requests"), t.simulations,
+                             t.simulation_events, f"{drip}/exact")
+    bounded = run_track_events(spark, _stream(spark, os.path.join(drip, "in"), "api_requests"), t.simulations,
+                               t.simulation_events, f"{drip}/bounded", dedup_within="3650 days")
+    def keys(df):
+        return sorted(rows(df.select("sim_id", "user_id", "event_type").collect()))
+
+    assert keys(bounded) == keys(exact)
