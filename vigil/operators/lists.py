@@ -9,7 +9,17 @@ from vigil.functions.text import contains_like
 from vigil.operators.population import (assigned_per_org, is_member, progress_per_user,
                                         quiz_modules)
 
-DEFAULT_FANOUT = 32
+DEFAULT_FANOUT = None  # derived from the session's shuffle partitions
+MAX_FANOUT = 4096
+
+
+def fanout_for(df: DataFrame, fanout: int | None = None) -> int:
+    """Buckets for a replicated-side join: as many as the session's shuffle partitions (at most MAX_FANOUT),
+    so the large side spreads over every task even when Spark does not broadcast the small side."""
+    if fanout:
+        return int(fanout)
+    configured = df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200")
+    return max(1, min(MAX_FANOUT, int(configured)))
 
 
 def bucket_of(key: Column, fanout: int) -> Column:
@@ -22,7 +32,7 @@ def replicate(df: DataFrame, fanout: int) -> DataFrame:
     return df.withColumn("bucket", F.explode(F.sequence(F.lit(0), F.lit(fanout - 1))))
 
 
-def scope_rows(users: DataFrame, fanout: int = DEFAULT_FANOUT) -> DataFrame:
+def scope_rows(users: DataFrame, fanout: int | None = DEFAULT_FANOUT) -> DataFrame:
     """Pairs (viewer_id, user_id) of people each viewer may see.
 
     super_admin sees everyone; org_admin and analyst see their own (non-NULL)
@@ -31,6 +41,7 @@ def scope_rows(users: DataFrame, fanout: int = DEFAULT_FANOUT) -> DataFrame:
     spreading that output across tasks instead of one cross product.
     """
     role = F.col("role")
+    fanout = fanout_for(users, fanout)
     people = users.select(F.col("id").alias("user_id"), "org_id")
     admins = replicate(users.where(role == "super_admin").select(F.col("id").alias("viewer_id")), fanout)
     everyone = people.withColumn("bucket", bucket_of(F.col("user_id"), fanout))
@@ -44,7 +55,7 @@ def scope_rows(users: DataFrame, fanout: int = DEFAULT_FANOUT) -> DataFrame:
 
 
 def visible_rows(rows: DataFrame, viewers: DataFrame, org_col: str | None = "org_id",
-                 owner_col: str | None = "user_id", fanout: int = DEFAULT_FANOUT) -> DataFrame:
+                 owner_col: str | None = "user_id", fanout: int | None = DEFAULT_FANOUT) -> DataFrame:
     """Rows of any per-person or per-tenant frame that each viewer may see, with the viewer's id.
 
     ``viewers``: id, org_id, role. A super_admin sees every row; an org_admin or
@@ -53,6 +64,7 @@ def visible_rows(rows: DataFrame, viewers: DataFrame, org_col: str | None = "org
     nothing. Returns ``rows`` plus ``viewer_id``.
     """
     role = F.col("role")
+    fanout = fanout_for(rows, fanout)
     v = viewers.select(F.col("id").alias("viewer_id"), F.col("org_id").alias("_v_org"), "role")
     parts = []
     admins = replicate(v.where(role == "super_admin").select("viewer_id"), fanout)
@@ -158,7 +170,7 @@ def user_directory(users: DataFrame, orgs: DataFrame, progress: DataFrame, assig
 
 
 def module_catalog(users: DataFrame, modules: DataFrame, lessons: DataFrame, progress: DataFrame,
-                   assignments: DataFrame, fanout: int = DEFAULT_FANOUT, category: str | None = None,
+                   assignments: DataFrame, fanout: int | None = DEFAULT_FANOUT, category: str | None = None,
                    status: str | None = None, org_id: str | None = None) -> DataFrame:
     """The catalog as every user sees it: employees see published modules, other roles all modules.
 
@@ -170,6 +182,7 @@ def module_catalog(users: DataFrame, modules: DataFrame, lessons: DataFrame, pro
     catalog is replicated over ``fanout`` buckets and equi-joined to viewers by
     bucket and audience, so viewer rows never move to one task.
     """
+    fanout = fanout_for(users, fanout)
     lesson_counts = lessons.groupBy("module_id").agg(F.count(F.lit(1)).alias("lesson_count"))
     platform = progress.groupBy("module_id").agg(
         F.count_if(F.col("completed") == 1).alias("done_rows"), F.count(F.lit(1)).alias("enrolled_users"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vigil.operators.lists import DEFAULT_FANOUT, bucket_of, replicate
+from vigil.operators.lists import DEFAULT_FANOUT, bucket_of, fanout_for, replicate
 
 
 def lesson_arrays(lessons: DataFrame) -> DataFrame:
@@ -19,8 +19,9 @@ def lesson_arrays(lessons: DataFrame) -> DataFrame:
 
 
 def module_detail(users: DataFrame, modules: DataFrame, lessons: DataFrame, quizzes: DataFrame,
-                  progress: DataFrame, fanout: int = DEFAULT_FANOUT) -> DataFrame:
+                  progress: DataFrame, fanout: int | None = DEFAULT_FANOUT) -> DataFrame:
     """Per viewer and module: module fields, the viewer's progress, ordered lessons and the quiz header."""
+    fanout = fanout_for(users, fanout)
     empty = F.array().cast("array<struct<id:string,title:string,order_index:int,duration:string>>")
     quiz = quizzes.select("module_id", F.col("id").alias("quiz_id"), F.col("title").alias("quiz_title"),
                           "pass_score")
