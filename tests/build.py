@@ -5,7 +5,6 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import types as T
 
 from vigil.sources.schemas import TYPED
 
@@ -34,4 +33,4 @@ def tableset(spark: SparkSession, **tables: DataFrame) -> dict[str, DataFrame]:
     return out
 
 
-__all__ = ["ts", "table", "frame", "empty", "tableset", "T"]
+__all__ = ["ts", "table", "frame", "empty", "tableset"]

@@ -33,8 +33,6 @@ def textual(df: DataFrame) -> list[Column]:
 
 def desc_key(c: Column) -> Column:
     """A sort key that orders ``c`` descending with NULL last (ascending sort on the key)."""
-    if c is None:
-        raise ValueError("column required")
     return F.struct(c.isNull().alias("n"), (-c).alias("v"))
 
 
