@@ -129,11 +129,11 @@ def _courses(modules: DataFrame) -> DataFrame:
 _CERT = ["user_id", "module_id", "quiz_result_id", "score", "issued_at"]
 
 
-def certificate_list(certs: DataFrame, users: DataFrame, modules: DataFrame) -> DataFrame:
+def certificate_list(certs: DataFrame, users: DataFrame, modules: DataFrame, ordered: bool = True) -> DataFrame:
     """Certificates with holder and module details, newest first (ties by result id)."""
     out = certs.join(_holders(users), "user_id").join(_courses(modules), "module_id")
-    return (out.select(*_CERT, "user_name", "email", "department", "avatar", "module_title", "category")
-            .orderBy(F.col("issued_at").desc_nulls_last(), "quiz_result_id"))
+    out = out.select(*_CERT, "user_name", "email", "department", "avatar", "module_title", "category")
+    return out.orderBy(F.col("issued_at").desc_nulls_last(), "quiz_result_id") if ordered else out
 
 
 def certificate_detail(certs: DataFrame, users: DataFrame, orgs: DataFrame, modules: DataFrame) -> DataFrame:
@@ -215,19 +215,18 @@ def module_catalog(users: DataFrame, modules: DataFrame, lessons: DataFrame, pro
         F.col("enrolled_users").cast("bigint"))
 
 
-def quiz_history(results: DataFrame, quizzes: DataFrame, modules: DataFrame) -> DataFrame:
+def quiz_history(results: DataFrame, quizzes: DataFrame, modules: DataFrame, ordered: bool = True) -> DataFrame:
     """Every attempt whose quiz and module exist, with module title and category; per user newest first."""
     courses = quiz_modules(quizzes).join(modules.select(F.col("id").alias("module_id"), "title", "category"),
                                          "module_id")
     out = results.join(courses, "quiz_id")
-    return (out.select("user_id", F.col("id").alias("result_id"), "score", "passed", "submitted_at", "title",
-                       "category")
-            .orderBy("user_id", F.col("submitted_at").desc_nulls_last(), "result_id"))
+    out = out.select("user_id", F.col("id").alias("result_id"), "score", "passed", "submitted_at", "title", "category")
+    return out.orderBy("user_id", F.col("submitted_at").desc_nulls_last(), "result_id") if ordered else out
 
 
-def campaign_history(events: DataFrame, sims: DataFrame) -> DataFrame:
+def campaign_history(events: DataFrame, sims: DataFrame, ordered: bool = True) -> DataFrame:
     """Every event with a person and a known campaign, with the campaign's name and type; per user newest first."""
     out = (events.where(F.col("user_id").isNotNull())
            .join(sims.select(F.col("id").alias("sim_id"), "name", "type"), "sim_id"))
-    return (out.select("user_id", F.col("id").alias("event_id"), "name", "type", "event_type", "occurred_at")
-            .orderBy("user_id", F.col("occurred_at").desc_nulls_last(), "event_id"))
+    out = out.select("user_id", F.col("id").alias("event_id"), "name", "type", "event_type", "occurred_at")
+    return out.orderBy("user_id", F.col("occurred_at").desc_nulls_last(), "event_id") if ordered else out

@@ -22,13 +22,14 @@ def top_risk_employees(users: DataFrame, k: int = 5) -> DataFrame:
                          "avatar", "last_active")
 
 
-def risk_trend(users: DataFrame, months: int = 6) -> DataFrame:
+def risk_trend(users: DataFrame, months: int = 6, ordered: bool = True) -> DataFrame:
     """Per tenant: mean current member score by sign-up month, latest ``months`` months with sign-ups."""
     cohorts = (members(users).groupBy("org_id", F.date_format("created_at", "yyyy-MM").alias("month"))
                .agg(F.avg("risk_score").alias("mean")))
     w = Window.partitionBy("org_id").orderBy(F.col("month").desc_nulls_last())
     latest = cohorts.withColumn("n", F.row_number().over(w)).where(F.col("n") <= months)
-    return latest.select("org_id", "month", whole(F.col("mean")).alias("avg_score")).orderBy("org_id", "month")
+    out = latest.select("org_id", "month", whole(F.col("mean")).alias("avg_score"))
+    return out.orderBy("org_id", "month") if ordered else out
 
 
 def recent_campaign_events(events: DataFrame, sims: DataFrame, k: int = 10) -> DataFrame:

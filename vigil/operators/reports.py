@@ -62,19 +62,19 @@ def platform_overview(orgs: DataFrame, users: DataFrame, progress: DataFrame, re
     )
 
 
-def org_leaderboard(orgs: DataFrame, users: DataFrame, progress: DataFrame) -> DataFrame:
+def org_leaderboard(orgs: DataFrame, users: DataFrame, progress: DataFrame, ordered: bool = True) -> DataFrame:
     """Tenants by weighted member score (weight max(1, progress rows)); NULL scores last, ties by id."""
     per = _person_activity(members(users).select("id", "org_id", "risk_score"), progress)
     num, den = weighted_mean(_score(), F.greatest(F.lit(1), F.col("rows")))
     by_org = per.groupBy("org_id").agg(F.count(F.lit(1)).alias("users"), F.sum("c").alias("completions"),
                                        (num / den).alias("mean"))
     out = orgs.select("id", "name", "plan").join(by_org.withColumnRenamed("org_id", "id"), "id", "left")
-    return (out.select("id", "name", "plan", _zero("users"), whole(F.col("mean")).alias("score"),
-                       _zero("completions"))
-            .orderBy(F.col("score").desc_nulls_last(), F.col("id")))
+    out = out.select("id", "name", "plan", _zero("users"), whole(F.col("mean")).alias("score"), _zero("completions"))
+    return out.orderBy(F.col("score").desc_nulls_last(), F.col("id")) if ordered else out
 
 
-def module_popularity(modules: DataFrame, progress: DataFrame, quizzes: DataFrame, results: DataFrame) -> DataFrame:
+def module_popularity(modules: DataFrame, progress: DataFrame, quizzes: DataFrame, results: DataFrame,
+                      ordered: bool = True) -> DataFrame:
     """Per module: distinct learners enrolled and completed, and mean score of every attempt at its quiz."""
     learners = (progress.groupBy("module_id", "user_id")
                 .agg(F.max(F.when(F.col("completed") == 1, 1).otherwise(0)).alias("done"))
@@ -84,9 +84,9 @@ def module_popularity(modules: DataFrame, progress: DataFrame, quizzes: DataFram
               .groupBy("module_id").agg((F.sum("s") / F.sum("n")).alias("mean")))
     out = (modules.select(F.col("id").alias("module_id"), "title", "category")
            .join(learners, "module_id", "left").join(scores, "module_id", "left"))
-    return (out.select("module_id", "title", "category", _zero("enrolled"), _zero("completed"),
-                       whole(F.col("mean")).alias("avg_quiz_score"))
-            .orderBy(F.col("enrolled").desc(), F.col("module_id")))
+    out = out.select("module_id", "title", "category", _zero("enrolled"), _zero("completed"),
+                     whole(F.col("mean")).alias("avg_quiz_score"))
+    return out.orderBy(F.col("enrolled").desc(), F.col("module_id")) if ordered else out
 
 
 def platform_click_rate(sims: DataFrame, events: DataFrame) -> DataFrame:
@@ -127,12 +127,12 @@ def _dept_groups(users: DataFrame) -> DataFrame:
     return members(users).where(F.col("department").isNotNull())
 
 
-def dept_risk_bands(users: DataFrame) -> DataFrame:
+def dept_risk_bands(users: DataFrame, ordered: bool = True) -> DataFrame:
     """Per tenant and department (text as stored): members, mean score, critical (<40), safe (>=80)."""
     out = _dept_groups(users).groupBy("org_id", "department").agg(
         F.count(F.lit(1)).alias("count"), whole(F.avg(_score())).alias("avg_score"),
         F.count_if(_score() < 40).alias("critical"), F.count_if(_score() >= 80).alias("safe"))
-    return out.orderBy("org_id", F.col("avg_score").desc_nulls_last(), "department")
+    return out.orderBy("org_id", F.col("avg_score").desc_nulls_last(), "department") if ordered else out
 
 
 def dept_at_risk(users: DataFrame) -> DataFrame:
@@ -224,30 +224,32 @@ def campaign_stage_counts(events: DataFrame) -> DataFrame:
     return stage_flags(events).groupBy("sim_id").agg(*[F.sum(s).cast("bigint").alias(s) for s in STAGES])
 
 
-def campaign_funnel(sims: DataFrame, users: DataFrame, events: DataFrame) -> DataFrame:
+def campaign_funnel(sims: DataFrame, users: DataFrame, events: DataFrame, ordered: bool = True) -> DataFrame:
     """Every campaign with its creator's name and distinct users per stage; newest first, ties by id."""
     creators = users.select(F.col("id").alias("created_by"), F.col("name").alias("created_by_name"))
     counts = campaign_stage_counts(events).withColumnRenamed("sim_id", "id")
     out = sims.join(creators, "created_by", "left").join(counts, "id", "left")
-    return (out.select("id", "org_id", "name", "type", "status", "template", "target_dept", "created_by",
-                       "launched_at", "created_at", "created_by_name", *[_zero(s) for s in STAGES])
-            .orderBy(F.col("created_at").desc(), F.col("id")))
+    out = out.select("id", "org_id", "name", "type", "status", "template", "target_dept", "created_by",
+                     "launched_at", "created_at", "created_by_name", *[_zero(s) for s in STAGES])
+    return out.orderBy(F.col("created_at").desc(), F.col("id")) if ordered else out
 
 
-def campaign_user_flags(events: DataFrame, users: DataFrame) -> DataFrame:
+def campaign_user_flags(events: DataFrame, users: DataFrame, ordered: bool = True) -> DataFrame:
     """Per campaign and known person with any event: contact details and 0/1 stage flags."""
     people = users.select(F.col("id").alias("user_id"), "name", "email", "department", "avatar")
     out = stage_flags(events).join(people, "user_id")
-    return (out.select("sim_id", "user_id", "name", "email", "department", "avatar",
-                       *[F.col(s).cast("int").alias(s) for s in STAGES])
-            .orderBy("sim_id", F.col("department").asc_nulls_first(), F.col("name").asc_nulls_first(), "user_id"))
+    out = out.select("sim_id", "user_id", "name", "email", "department", "avatar",
+                     *[F.col(s).cast("int").alias(s) for s in STAGES])
+    if not ordered:
+        return out
+    return out.orderBy("sim_id", F.col("department").asc_nulls_first(), F.col("name").asc_nulls_first(), "user_id")
 
 
-def campaign_hourly(events: DataFrame) -> DataFrame:
+def campaign_hourly(events: DataFrame, ordered: bool = True) -> DataFrame:
     """Event rows per campaign, event type and UTC hour of day ('00'-'23', days merged)."""
     out = (events.groupBy("sim_id", "event_type", F.date_format("occurred_at", "HH").alias("hour"))
            .agg(F.count(F.lit(1)).alias("count")))
-    return out.orderBy("sim_id", F.col("hour").asc_nulls_first(), "event_type")
+    return out.orderBy("sim_id", F.col("hour").asc_nulls_first(), "event_type") if ordered else out
 
 
 __all__ = ["platform_overview", "org_leaderboard", "module_popularity", "platform_click_rate", "org_overview",

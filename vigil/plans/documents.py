@@ -19,8 +19,9 @@ def platform_report(spark: SparkSession, folder: str) -> DataFrame:
     """The platform report: overview, tenant leaderboard, module popularity and click statistics."""
     t = TableSet(spark, folder)
     overview = R.platform_overview(t.organizations, t.users, t.user_module_progress, t.quiz_results, t.quizzes)
-    board = R.org_leaderboard(t.organizations, t.users, t.user_module_progress)
-    popular = R.module_popularity(t.training_modules, t.user_module_progress, t.quizzes, t.quiz_results)
+    board = R.org_leaderboard(t.organizations, t.users, t.user_module_progress, ordered=False)
+    popular = R.module_popularity(t.training_modules, t.user_module_progress, t.quizzes, t.quiz_results,
+                                    ordered=False)
     clicks = R.platform_click_rate(t.simulations, t.simulation_events)
     return D.single_row_document({
         "overview": D.as_object(overview, overview.columns),
@@ -35,7 +36,7 @@ def org_report(spark: SparkSession, folder: str) -> DataFrame:
     """Per tenant: overview, department bands, module completion, category scores, riskiest employees."""
     t = TableSet(spark, folder)
     overview = R.org_overview(t.organizations, t.users, t.user_module_progress, t.quiz_results, t.quizzes)
-    bands = R.dept_risk_bands(t.users)
+    bands = R.dept_risk_bands(t.users, ordered=False)
     completion = R.module_completion(t.org_module_assignments, t.training_modules, t.users, t.user_module_progress,
                                      t.quizzes, t.quiz_results)
     categories = R.category_scores(t.quiz_results, t.quizzes, t.training_modules, t.users)
@@ -58,10 +59,10 @@ def org_report(spark: SparkSession, folder: str) -> DataFrame:
 def org_stats_report(spark: SparkSession, folder: str) -> DataFrame:
     """Per tenant: sign-up cohort trend, department at-risk counts, module enrolment and campaign funnels."""
     t = TableSet(spark, folder)
-    trend = K.risk_trend(t.users, 6)
+    trend = K.risk_trend(t.users, 6, ordered=False)
     at_risk = R.dept_at_risk(t.users)
     enrolment = R.module_enrollment(t.org_module_assignments, t.training_modules, t.users, t.user_module_progress)
-    funnel = R.campaign_funnel(t.simulations, t.users, t.simulation_events)
+    funnel = R.campaign_funnel(t.simulations, t.users, t.simulation_events, ordered=False)
     sections = [
         D.section(trend, "org_id", "riskTrend", ["month", "avg_score"], [F.col("month")]),
         D.section(at_risk, "org_id", "deptBreakdown", ["department", "count", "avg_score", "at_risk"],
@@ -81,7 +82,8 @@ def user_profile_report(spark: SparkSession, folder: str) -> DataFrame:
     t = TableSet(spark, folder)
     profile = L.user_profiles(t.users, t.organizations).withColumnRenamed("id", "user_id")
     progress = L.assigned_progress(t.users, t.org_module_assignments, t.training_modules, t.user_module_progress)
-    certs = L.certificate_list(certificates(t.quiz_results, t.quizzes), t.users, t.training_modules)
+    certs = L.certificate_list(certificates(t.quiz_results, t.quizzes), t.users, t.training_modules,
+                               ordered=False)
     recent = K.recent_campaign_events(t.simulation_events, t.simulations, 10)
     user_fields = ["user_id", "org_id", "name", "email", "role", "department", "avatar", "risk_score", "last_active",
                    "created_at", "org_name"]
@@ -105,8 +107,8 @@ def user_activity_report(spark: SparkSession, folder: str) -> DataFrame:
     """Per person: profile summary, every quiz attempt and every campaign event, newest first."""
     t = TableSet(spark, folder)
     profile = L.user_profiles(t.users, t.organizations)
-    history = L.quiz_history(t.quiz_results, t.quizzes, t.training_modules)
-    events = L.campaign_history(t.simulation_events, t.simulations)
+    history = L.quiz_history(t.quiz_results, t.quizzes, t.training_modules, ordered=False)
+    events = L.campaign_history(t.simulation_events, t.simulations, ordered=False)
     user = profile.select(F.col("id").alias("user_id"), "id", "name", "email", "department", "avatar", "risk_score",
                           "last_active", "org_name")
     sections = [
@@ -127,8 +129,8 @@ def campaign_report(spark: SparkSession, folder: str) -> DataFrame:
     """Per campaign: its fields, funnel summary, per-recipient stage flags and hourly timeline."""
     t = TableSet(spark, folder)
     counts = R.campaign_stage_counts(t.simulation_events)
-    flags = R.campaign_user_flags(t.simulation_events, t.users)
-    hourly = R.campaign_hourly(t.simulation_events)
+    flags = R.campaign_user_flags(t.simulation_events, t.users, ordered=False)
+    hourly = R.campaign_hourly(t.simulation_events, ordered=False)
     sims = t.simulations.withColumnRenamed("id", "sim_id")
     summary = sims.select("sim_id").join(counts, "sim_id", "left").select(
         "sim_id", *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("sent", "opened", "clicked",
