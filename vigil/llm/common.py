@@ -42,7 +42,7 @@ def staged(df: DataFrame, purpose: str) -> DataFrame:
 
 def words(text: Column) -> Column:
     """Words of a text as an array, split at white space; NULL and blank texts give an empty array."""
-    return F.filter(F.split(F.coalesce(text, F.lit("")), f"{SPACE_CLASS}+"), lambda w: w != "")
+    return F.array_remove(F.split(F.coalesce(text, F.lit("")), f"{SPACE_CLASS}+"), "")
 
 
 def let(value: Column, body) -> Column:

@@ -107,20 +107,19 @@ def cutting_plan(sizes: np.ndarray, demand: np.ndarray, room: int) -> list[tuple
         return []
     # the first basis fills a sequence with one size, and pairs each two sizes that fill one exactly
     basis = np.diag((room // sizes).astype(float))
+    inverse = np.diag(1 / np.diag(basis))
     at = {int(s): k for k, s in enumerate(sizes)}
     for small, k in at.items():
         if 2 * small < room and (other := at.get(room - small)) is not None:
             rarer, partner = (k, other) if demand[k] <= demand[other] else (other, k)
-            basis[[rarer, partner], rarer] = 1
-    inverse = np.linalg.inv(basis)
-    amount = inverse @ demand
-    for turn in range(50 * m):
-        if turn % 100 == 99:
-            inverse = np.linalg.inv(basis)  # updates gather rounding errors
+            basis[[rarer, partner], rarer] = inverse[rarer, rarer] = 1
+            inverse[partner, rarer] = -inverse[partner, partner]
+    amount = (inverse * demand).sum(1)
+    for _ in range(50 * m):
         value, pattern = best_pattern(inverse.sum(0), sizes, room)
         if value <= 1 + GAP:  # no plan needs fewer than 1 / value times the sequences of this one
             break
-        step = inverse @ pattern
+        step = (inverse * pattern).sum(1)
         ratio = np.where(step > 1e-9, np.maximum(amount, 0) / np.where(step > 1e-9, step, 1), np.inf)
         leaves = int(ratio.argmin())
         amount = amount - ratio[leaves] * step
