@@ -52,26 +52,18 @@ def _profiles(width: int, cells: int):
 
 
 def _prefixes(width: int, percent: int, rank: np.ndarray):
-    """The rarest runs of each document, with their positions: enough that partners must share one."""
+    """The rarest runs of each document in order: enough that partners must share one."""
     def run(batches):
         for batch, rows in hashed_words(batches):
-            ids, grams, sizes, places = [], [], [], []
-            for i, w in zip(batch.column("doc_id").to_pylist(), rows):
-                s = np.unique(shingles(w, width))
-                n = len(s)
-                if not n or i is None:
-                    continue
-                keep = n - -(-percent * n // 100) + 1
+            sets = [np.unique(shingles(w, width)) for w in rows]
+            heads = []
+            for s in sets:
+                keep = len(s) - -(-percent * len(s) // 100) + 1 if len(s) else 0
                 order = np.lexsort((s, rank[(s & np.uint64(len(rank) - 1)).astype(np.int64)]))[:keep]
-                ids.append(np.full(keep, i, np.int64))
-                grams.append(s[order])
-                sizes.append(np.full(keep, n, np.int32))
-                places.append(np.arange(keep, dtype=np.int32))
-            if ids:
-                yield pa.RecordBatch.from_arrays([
-                    pa.array(np.concatenate(ids)), pa.array(np.concatenate(grams).view(np.int64)),
-                    pa.array(np.concatenate(sizes)), pa.array(np.concatenate(places))],
-                    ["doc_id", "gram", "n", "place"])
+                heads.append(s[order].view(np.int64))
+            yield pa.RecordBatch.from_arrays([
+                batch.column("doc_id"), pa.array([len(s) for s in sets], pa.int64()),
+                pa.array(heads, pa.list_(pa.int64()))], ["doc_id", "n", "grams"])
     return run
 
 
@@ -150,23 +142,28 @@ def similar_groups(documents: DataFrame, width: int = WIDTH, percent: int = PERC
     profile = staged(docs.mapInArrow(_profiles(width, CELLS),
                                      "doc_id long, n_shingles long, set_id binary, cell int, uses long"), "similar")
     sizes = profile.where("set_id is not null").drop("cell", "uses")
-    rank = np.zeros(CELLS, np.uint8)
+    rank = np.zeros(CELLS, np.int16)
     cells = profile.where("cell is not null").groupBy("cell").agg(F.sum("uses").alias("uses"))
-    for row in cells.select("cell", F.floor(4 * F.log2("uses")).cast("int")).collect():  # at most CELLS rows
+    for row in cells.select("cell", F.floor(16 * F.log2("uses")).cast("int")).collect():  # at most CELLS rows
         rank[row[0]] = row[1]
 
     firsts = staged(sizes.where("n_shingles > 0 and doc_id is not null").groupBy("set_id").agg(
         F.min("doc_id").alias("first_id")), "similar")
     chosen = firsts.select(F.col("first_id").alias("doc_id")).distinct()
-    heads = staged(docs.mapInArrow(_prefixes(width, percent, rank), "doc_id long, gram long, n int, place int"),
-                   "similar").join(chosen, "doc_id", "left_semi")
-    # one sortable number for (place, size), so that the pivot is found by a plain aggregate before the shuffle
-    early = F.col("place").cast("long") * F.lit(1 << 31) + F.col("n")
-    pivots = heads.groupBy("gram").agg(F.count(F.lit(1)).alias("users"), F.min(early).alias("early"),
-                                       F.min_by("doc_id", early).alias("pivot")).where("users > 1")
-    meets = staged(heads.join(pivots, "gram").select(
-        "gram", "doc_id", "n", "place", "pivot", (F.col("early") % (1 << 31)).cast("int").alias("pivot_n"),
-        F.floor(F.col("early") / (1 << 31)).cast("int").alias("pivot_place")), "similar")
+    heads = docs.mapInArrow(_prefixes(width, percent, rank), "doc_id long, n long, grams array<long>")
+    # both sides grow with the documents, so this join is always a shuffle; whole prefixes pass it, not single runs
+    heads = staged(heads.join(chosen.hint("merge"), "doc_id", "left_semi"), "similar").select(
+        "doc_id", "n", F.posexplode("grams").alias("place", "gram"))
+    # one number for place and size: rows are narrow, and the least one names the pivot
+    heads = heads.select("gram", "doc_id", (F.col("place") * F.lit(1 << 31) + F.col("n")).alias("early"))
+    shared = heads.groupBy("gram").agg(F.count(F.lit(1)).alias("users")).where("users > 1").select("gram")
+    meets = staged(heads.join(shared.hint("merge"), "gram", "left_semi"), "similar")
+    pivots = meets.groupBy("gram").agg(F.min("early").alias("pivot_early"), F.min_by("doc_id", "early").alias("pivot"))
+    size = lambda c: (F.col(c) % (1 << 31)).cast("int")
+    place = lambda c: F.floor(F.col(c) / (1 << 31)).cast("int")
+    meets = staged(meets.join(pivots, "gram").select(
+        "gram", "doc_id", size("early").alias("n"), place("early").alias("place"), "pivot",
+        size("pivot_early").alias("pivot_n"), place("pivot_early").alias("pivot_place")), "similar")
 
     star = staged(meets.where("doc_id != pivot").where(
         _may_link(F.col("n"), F.col("place"), F.col("pivot_n"), F.col("pivot_place"), percent)).select(
