@@ -80,3 +80,17 @@ def test_string_arrays(spark):
     df = spark.createDataFrame([('["a","b"]',), ('["a",1]',), ("[]",), ('"a"',), ("bad",)], "o string")
     got = [r.a for r in df.select(string_array(F.col("o")).alias("a")).collect()]
     assert got == [["a", "b"], None, [], None, None]
+
+
+def test_only_complete_json_counts(spark):
+    texts = ['{"a":1}', '  {"a":1} ', "null", "1", '{"a":1} junk', "1 2", '{"a":1}{"b":2}', '{"a":', "", None]
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
+    found = {r.i: (r.ok, r.obj) for r in df.select("i", is_json(F.col("t")).alias("ok"),
+                                                   is_json_object(F.col("t")).alias("obj")).collect()}
+    assert [bool(found[i][0]) for i in range(len(texts))] == [True] * 4 + [False] * 6
+    assert [found[i][1] for i in range(len(texts))] == [True] * 2 + [False] * 8
+
+
+def test_the_last_of_repeated_keys_counts(spark):
+    df = spark.createDataFrame([('{"q": 1, "q": 2}',)], "t string")
+    assert df.select(answer_map(F.col("t"))["q"].cast("int")).first()[0] == 2

@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.oracle import rows
+from vigil.streaming import jobs
 from vigil.operators import activity as A
 from vigil.operators import reports as R
 from vigil.session import durable_root
@@ -145,15 +146,9 @@ def test_replayed_micro_batch_writes_nothing(spark, small, drip):
     assert spark.read.parquet(f"{root}/v=0/graded.parquet").count() == first
 
 
-def test_bounded_dedup_state_with_a_wide_window_is_exact(spark, small, drip):
-    t = TableSet(spark, small)
-    paths = _split(small, "api_requests", os.path.join(drip, "in"), "seq")
-    _publish(paths)
-    exact = run_track_events(spark, _stream(spark, os.path.join(drip, "in"), "api_requests"), t.simulations,
-                             t.simulation_events, f"{drip}/exact")
-    bounded = run_track_events(spark, _stream(spark, os.path.join(drip, "in"), "api_requests"), t.simulations,
-                               t.simulation_events, f"{drip}/bounded", dedup_within="3650 days")
-    def keys(df):
-        return sorted(rows(df.select("sim_id", "user_id", "event_type").collect()))
-
-    assert keys(bounded) == keys(exact)
+def test_a_table_stored_as_a_folder_streams_like_one_file(spark, small, drip):
+    parts = os.path.join(drip, "tables")
+    for name in ("simulation_events", "simulations"):
+        spark.read.parquet(f"{small}/{name}.parquet").repartition(3).write.parquet(f"{parts}/{name}.parquet")
+    found, wanted = jobs.stream_campaign_hourly(spark, parts), jobs.stream_campaign_hourly(spark, small)
+    assert sorted(map(tuple, found.collect())) == sorted(map(tuple, wanted.collect())) != []

@@ -18,15 +18,28 @@ def text_timestamp(c: Column) -> Column:
     return F.when(c.rlike(_PLAIN_TS), plain).when(c.rlike(_ISO_TS), iso).cast("timestamp")
 
 
+_END = "<end of text>"
+
+
+def _json_value(c: Column) -> Column:
+    """The one JSON value of a text as a variant; NULL for anything more or less.
+
+    The parser stops after the first value. Read as the first element of an array that must go on with an end mark,
+    text after the value breaks the array or moves the mark.
+    """
+    v = F.try_parse_json(F.concat(F.lit("["), c, F.lit(f',"{_END}"]')))
+    return F.when(F.try_variant_get(v, "$[1]", "string") == _END, F.try_variant_get(v, "$[0]", "variant"))
+
+
 def json_kind(c: Column) -> Column:
     """Top-level kind of JSON text: OBJECT, ARRAY, STRING, a number type, BOOLEAN, VOID; NULL if not JSON."""
-    v = F.try_parse_json(c)
+    v = _json_value(c)
     return F.when(v.isNotNull(), F.regexp_extract(F.schema_of_variant(v), r"^[A-Z]+", 0))
 
 
 def is_json(c: Column) -> Column:
     """True when the text is one valid JSON value (NULL text is not JSON)."""
-    return F.try_parse_json(c).isNotNull()
+    return _json_value(c).isNotNull()
 
 
 def is_json_object(c: Column) -> Column:
@@ -35,15 +48,15 @@ def is_json_object(c: Column) -> Column:
 
 def string_array(c: Column) -> Column:
     """Decode a JSON array of strings; anything else (a NULL element included) gives NULL."""
-    v = F.try_parse_json(c)
+    v = _json_value(c)
     ok = F.schema_of_variant(v).isin("ARRAY<STRING>", "ARRAY<VOID>")
     arr = F.from_json(c, "array<string>")
     return F.when(ok & ~F.exists(arr, lambda x: x.isNull()), arr)
 
 
 def answer_map(c: Column) -> Column:
-    """Decode a JSON object into ``map<string, variant>`` (NULL when not an object)."""
-    return F.when(is_json_object(c), F.from_json(c, "map<string,variant>"))
+    """Decode a JSON object into ``map<string, variant>`` (NULL when not an object); of a repeated key, the last counts."""
+    return F.when(is_json_object(c), F.try_variant_get(_json_value(c), "$", "map<string,variant>"))
 
 
 _NUMERIC = r"^(TINYINT|SMALLINT|INT|BIGINT|DECIMAL|FLOAT|DOUBLE)"

@@ -13,7 +13,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vigil.session import table_path
+from vigil.session import new_work_dir, table_path
 
 MARKER = "commit"
 
@@ -75,3 +75,11 @@ def commit_change(spark: SparkSession, result: dict, root: str, version: int) ->
     """Commit every frame of a change result (new table versions, report, rejected rows) as ``version``."""
     frames = {name: df for name, df in result.items() if isinstance(df, DataFrame)}
     return write_snapshot(spark, frames, root, version)
+
+
+def committed(result: dict, returned: str) -> DataFrame:
+    """Commit a change result as the first version of a new folder; gives its frame ``returned`` as it was written."""
+    spark = result[returned].sparkSession
+    root = new_work_dir(spark, "changes")
+    commit_change(spark, result, root, 1)
+    return read_version(spark, root, 1, returned)

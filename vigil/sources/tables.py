@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from vigil.functions.parse import string_array, text_timestamp
+from vigil.functions.parse import is_json_object, string_array, text_timestamp
 from vigil.session import prepare, table_path
 from vigil.sources.schemas import AS_OF_DEFAULTS, DEFAULTS, DROPPED, RAW, TABLES
 
@@ -54,7 +54,7 @@ def _decode(table: str, name: str, c: Column) -> Column:
     if (table, name) == ("quiz_questions", "options"):
         return string_array(c)
     if (table, name) == ("quiz_results", "answers"):
-        return F.from_json(F.when(F.try_parse_json(c).isNotNull() & c.startswith("{"), c), "map<string,string>")
+        return F.from_json(F.when(is_json_object(c), c), "map<string,string>")
     return c
 
 

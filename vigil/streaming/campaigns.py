@@ -70,15 +70,13 @@ def snapshot_keys(spark: SparkSession, sims: DataFrame, events: DataFrame, work_
 
 
 def new_tracked_events(requests: DataFrame, sims: DataFrame, events: DataFrame,
-                       keys: dict[str, DataFrame] | None = None, dedup_within: str | None = None) -> DataFrame:
+                       keys: dict[str, DataFrame] | None = None) -> DataFrame:
     """Tracking hits that add an event: valid body and type, active campaign, a stored 'sent'
     for the person, key not stored yet; each key once across all micro-batches.
 
     Campaign state and stored events are the given snapshot (stream-static joins),
-    or its precomputed ``keys`` (active, sent, stored) when given. By default a key
-    is remembered forever (exact). ``dedup_within`` (for example ``"30 days"``)
-    bounds the state instead: keys are forgotten once the request-time watermark
-    passes them, so a repeat arriving later than that could be added again.
+    or its precomputed ``keys`` (active, sent, stored) when given. Every key is
+    remembered, so a repeat adds nothing however late it comes.
     """
     hits = requests.where((F.col("kind") == "track") & F.col("event_type").isin(*TRACK_EVENTS)
                           & (F.col("payload").isNull() | is_json(F.col("payload"))))
@@ -94,17 +92,15 @@ def new_tracked_events(requests: DataFrame, sims: DataFrame, events: DataFrame,
              .join(stored, TRACK_KEY, "left_anti"))
     out = fresh.select("sim_id", "user_id", "event_type", F.col("ts").alias("occurred_at"),
                        F.col("payload").alias("metadata"))
-    if dedup_within:
-        return out.withWatermark("occurred_at", dedup_within).dropDuplicatesWithinWatermark(TRACK_KEY)
     return out.dropDuplicates(TRACK_KEY)
 
 
 def run_track_events(spark: SparkSession, requests: DataFrame, sims: DataFrame, events: DataFrame,
-                     work_dir: str, dedup_within: str | None = None) -> DataFrame:
+                     work_dir: str) -> DataFrame:
     """Append new tracked events to an event sink (exactly once per key), then read the sink."""
     sink = f"{work_dir}/tracked"
     keys = snapshot_keys(spark, sims, events, work_dir)
-    tracked = new_tracked_events(requests, sims, events, keys, dedup_within)
+    tracked = new_tracked_events(requests, sims, events, keys)
     writer = tracked.writeStream.format("parquet").option("path", sink)
     run_to_end(writer, f"{work_dir}/checkpoint-tracked")
     return spark.read.schema("sim_id string, user_id string, event_type string, occurred_at timestamp, "

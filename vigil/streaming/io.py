@@ -6,19 +6,30 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vigil.session import prepare_streaming
+from vigil.session import prepare_streaming, table_path
 from vigil.sources.schemas import RAW
 from vigil.sources.tables import typed_columns
 
 
+def _is_folder(spark: SparkSession, path: str) -> bool:
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = target.getFileSystem(spark._jsc.hadoopConfiguration())
+    return files.exists(target) and files.getFileStatus(target).isDirectory()
+
+
 def stream_table(spark: SparkSession, folder: str, table: str, pattern: str | None = None,
                  max_files_per_trigger: int | None = None) -> DataFrame:
     """A typed stream of one table's files in ``folder``.
 
-    ``pattern`` selects the files (default ``<table>.parquet``, the layout of a
-    table folder); every new matching file becomes input of a later micro-batch.
+    By default the stream reads ``<folder>/<table>.parquet``, be it one file or a
+    folder of part files. ``pattern`` selects files of ``folder`` instead; every
+    new matching file becomes input of a later micro-batch.
     """
-    reader = spark.readStream.schema(RAW[table]).option("pathGlobFilter", pattern or f"{table}.parquet")
+    reader = spark.readStream.schema(RAW[table])
+    if pattern is None and _is_folder(spark, table_path(folder, table)):
+        folder = table_path(folder, table)
+    else:
+        reader = reader.option("pathGlobFilter", pattern or f"{table}.parquet")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     raw = reader.parquet(folder)
