@@ -34,7 +34,7 @@ SENSITIVE = {
 }
 #: Literals that stand where a secret will be.
 PLACEHOLDER = re.compile(r"(?i)^(?:x+|\*+|\.+|none|null|true|false|undefined|changeme|example|placeholder|redacted|"
-                         r"todo|test|your[_-].*|<.*>|\$\{.*\}|%\(.*\)s|\{\{.*\}\})$")
+                         r"todo|test|your[_-].*|<.*>|\[.*\]|\$\{.*\}|%\(.*\)s|\{\{.*\}\})$")
 # Every keyword of ASSIGN, and every name in SENSITIVE, holds one of these; a text without them skips the search.
 _ASSIGN_HINTS = ("passw", "secret", "token", "api")
 _NAME_HINTS = ("pass", "pwd", "secret", "token", "key", "credential", "bearer", "connection")
