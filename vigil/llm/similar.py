@@ -119,7 +119,8 @@ def _linked(pairs: DataFrame, docs: DataFrame, width: int, percent: int) -> Data
     sets = staged(docs.mapInArrow(_sets(width, bits), "doc_id long, runs binary"), "similar")
     left = sets.select(F.col("doc_id").alias("a"), F.col("runs").alias("runs_a"))
     right = sets.select(F.col("doc_id").alias("b"), F.col("runs").alias("runs_b"))
-    return pairs.join(left, "a").join(right, "b").select("a", "b", "runs_a", "runs_b").mapInArrow(
+    # sets grow with the documents: always a shuffle, as in the other large joins here
+    return pairs.join(left.hint("merge"), "a").join(right.hint("merge"), "b").select("a", "b", "runs_a", "runs_b").mapInArrow(
         _compare(percent), "a long, b long")
 
 
