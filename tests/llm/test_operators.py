@@ -131,6 +131,13 @@ def test_languages_of_held_out_and_mixed_texts(spark, medium):
     assert {(r.lang_pred, r.score) for r in odd} == {("und", 0.0)}
 
 
+def test_trigrams_belong_to_their_texts():
+    own, cell = language.trigrams(["a", "", "", "b\u0130c", "12", "a"])
+    assert Counter(own.tolist()) == {0: 1, 3: 3, 5: 1}
+    assert cell[0] == cell[-1]
+    assert len(language.trigrams([])[0]) == len(language.trigrams(["", ""])[0]) == 0
+
+
 def test_licences_come_from_headers_and_directories(spark):
     rows = [(1, "a/LICENSE", "Released under the MIT License."), (2, "a/b/c.py", "x = 1"), (3, "d/e.py", "x"),
             (4, "a/b/f.py", "x\nLicensed under the Apache License, Version 2.0."), (5, None, None)]

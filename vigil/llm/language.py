@@ -35,10 +35,9 @@ def _letters() -> np.ndarray:
 
 def trigrams(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     """(text index, cell) of each letter with its two neighbours; anything but a letter reads as a gap."""
-    codes = np.frombuffer("\0\0".join([*(t.lower() for t in texts), ""]).encode("utf-32-le", "replace"), np.uint32)
-    if len(codes) < 3:
-        return np.zeros(0, np.int64), np.zeros(0, np.int64)
-    own = np.concatenate(([0], np.cumsum((codes[1:] == 0) & (codes[:-1] == 0))))
+    lower = [t.lower() for t in texts]
+    codes = np.frombuffer("\0".join(["", *lower, ""]).encode("utf-32-le", "replace"), np.uint32)
+    own = np.repeat(np.arange(len(texts)), [len(t) + 1 for t in lower])  # each text with the gap before it
     codes = np.where(_letters()[codes], codes, 0).astype(np.uint32)
     middle = np.flatnonzero(codes[1:-1])
     code = codes[middle] * np.uint32(0x9E3779B1) + codes[middle + 1] * np.uint32(0x85EBCA77) + (
@@ -182,7 +181,7 @@ def document_languages(spark, folder: str) -> DataFrame:
                         "languages")
 
 
-def with_language(documents: DataFrame, min_share: float = 0.5) -> DataFrame:
+def with_language(documents: DataFrame, min_share: float = 0.3) -> DataFrame:
     """The rows of ``documents`` in a recognised language, with ``lang`` set to it.
 
     Texts without letters, and texts of which no language covers ``min_share``, are left out.

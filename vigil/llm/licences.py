@@ -42,8 +42,10 @@ def score_notices(notices: DataFrame, templates=TEMPLATES) -> DataFrame:
 
     Terms are weighted by how few notices and templates have them, over all rows. Ties go to one of them by name.
     """
-    spark = notices.sparkSession
-    known = spark.createDataFrame([(f"{k}:{name}", text) for k, (name, text) in enumerate(templates)], "licence string, notice string")  # numbered: a licence has several
+    # numbered, as a licence has several templates
+    known = notices.sparkSession.range(1).select(F.inline(F.array(*[
+        F.struct(F.lit(f"{k}:{name}").alias("licence"), F.lit(text).alias("notice"))
+        for k, (name, text) in enumerate(templates)])))
     texts = notices.select(F.lit(None).cast("string").alias("licence"), "notice").distinct().union(known)
     terms = staged(texts.select("licence", "notice", F.explode(_terms(F.col("notice"))).alias("term")).groupBy(
         "licence", "notice", "term").count(), "licences")

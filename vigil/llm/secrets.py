@@ -66,9 +66,9 @@ def name_literal_pairs(text: str):
     at = 0
     while operator := _OPERATOR.search(text, at):
         at = operator.end()
-        value = _VALUE.match(text, operator.start())
         name = _NAME.search(text[max(0, operator.start() - _NAME_LENGTH) : operator.start()].rstrip(" \t"))
-        if not value or not name:
+        value = name and _VALUE.match(text, operator.start())
+        if not value:
             continue
         group = value.lastindex
         span = value.span(group)
