@@ -25,11 +25,19 @@ PERCENT = 75
 # only make the order less sharp, never the result.
 CELLS = 1 << 18
 _MEMBERS = 1 << 20  # bits of the filter that tells which documents are to be compared
-_RANGES = 32  # hash ranges of the suffix filter
+_MIN_BITS, _MAX_BITS = 8, 20  # the suffix filter counts runs in 2^8 hash ranges, in more for large sets
+
+
+def _counts(s: np.ndarray) -> bytes:
+    """How many runs of a set fall in each hash range, after a byte that gives the width of a count."""
+    bits = max(_MIN_BITS, min(_MAX_BITS, (len(s) // 8).bit_length()))
+    counts = np.bincount((s >> np.uint64(64 - bits)).astype(np.int64), minlength=1 << bits)
+    width = 1 if counts.max() < 256 else 4
+    return bytes([width]) + counts.astype(f"<u{width}").tobytes()
 
 
 def _profiles(width: int, cells: int):
-    """Set size and identity of each document, then how many documents of the task use each cell of runs."""
+    """Size, identity and range counts of each document's set, then how many documents of the task use each cell."""
     def run(batches):
         uses = np.zeros(cells, np.int64)
         for batch, rows in hashed_words(batches):
@@ -39,15 +47,16 @@ def _profiles(width: int, cells: int):
             yield pa.RecordBatch.from_arrays([
                 batch.column("doc_id"), pa.array([len(s) for s in sets], pa.int64()),
                 pa.array([hashlib.blake2b(s.tobytes(), digest_size=16).digest() for s in sets], pa.binary()),
+                pa.array([_counts(s) for s in sets], pa.binary()),
                 pa.nulls(len(sets), pa.int32()), pa.nulls(len(sets), pa.int64())],
-                ["doc_id", "n_shingles", "set_id", "cell", "uses"])
+                ["doc_id", "n_shingles", "set_id", "ranges", "cell", "uses"])
         used = np.flatnonzero(uses)
         for at in range(0, len(used), 8192):
             part = used[at : at + 8192]
             yield pa.RecordBatch.from_arrays([
                 pa.nulls(len(part), pa.int64()), pa.nulls(len(part), pa.int64()), pa.nulls(len(part), pa.binary()),
-                pa.array(part, pa.int32()), pa.array(uses[part], pa.int64())],
-                ["doc_id", "n_shingles", "set_id", "cell", "uses"])
+                pa.nulls(len(part), pa.binary()), pa.array(part, pa.int32()), pa.array(uses[part], pa.int64())],
+                ["doc_id", "n_shingles", "set_id", "ranges", "cell", "uses"])
     return run
 
 
@@ -68,7 +77,7 @@ def _prefixes(width: int, percent: int, rank: np.ndarray):
 
 
 def _sets(width: int, members: np.ndarray):
-    """Whole sets of the documents that may be among ``members``, with counts by hash range."""
+    """Whole sets of the documents that may be among ``members``."""
     def run(batches):
         def chosen():
             for batch in batches:
@@ -83,23 +92,32 @@ def _sets(width: int, members: np.ndarray):
     return run
 
 
-def _compare(percent: int):
-    """Keep the pairs whose sets are similar enough. Counts by hash range bound the overlap before it is counted."""
-    def ranges(s):
-        return np.bincount((s.view(np.uint64) >> np.uint64(59)).astype(np.int64), minlength=_RANGES)
+def _suffix_filter(percent: int):
+    """Keep the pairs that may be similar enough: two sets share at most the lesser count of each hash range."""
+    def counts(x):
+        return np.frombuffer(x, f"<u{x[0]}", offset=1).astype(np.int64)
 
+    def run(batches):
+        for batch in batches:
+            keep = []
+            for x, y in zip(batch.column("ranges_a").to_pylist(), batch.column("ranges_b").to_pylist()):
+                c, d = counts(x), counts(y)
+                size = min(len(c), len(d))  # finer ranges are added up to the coarser ones
+                c, d = c.reshape(size, -1).sum(1), d.reshape(size, -1).sum(1)
+                keep.append((100 + percent) * int(np.minimum(c, d).sum()) >= percent * int(c.sum() + d.sum()))
+            yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
+    return run
+
+
+def _compare(percent: int):
+    """Keep the pairs whose sets are similar enough."""
     def run(batches):
         for batch in batches:
             keep = []
             for x, y in zip(batch.column("runs_a").to_pylist(), batch.column("runs_b").to_pylist()):
-                s, t = np.frombuffer(x, np.int64), np.frombuffer(y, np.int64)
-                need = percent * (len(s) + len(t))
-                if (100 + percent) * int(np.minimum(ranges(s), ranges(t)).sum()) < need:
-                    keep.append(False)
-                    continue
-                both = np.concatenate((s, t))
+                both = np.frombuffer(x + y, np.int64).copy()
                 both.sort()
-                keep.append((100 + percent) * int((both[1:] == both[:-1]).sum()) >= need)
+                keep.append((100 + percent) * int((both[1:] == both[:-1]).sum()) >= percent * len(both))
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
     return run
 
@@ -110,18 +128,26 @@ def _may_link(n1: Column, p1: Column, n2: Column, p2: Column, percent: int) -> C
             & ((F.least(n1 - p1, n2 - p2)) * (100 + percent) >= (n1 + n2) * percent))
 
 
-def _linked(pairs: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
-    """Those of the distinct ``pairs`` (a, b) whose sets are similar enough."""
+def _with_both(pairs: DataFrame, values: DataFrame, name: str) -> DataFrame:
+    """``pairs`` (a, b) with column ``name`` of ``values`` for either document.
+
+    Values grow with the documents: always a shuffle, as in the other large joins here.
+    """
+    left = values.select(F.col("doc_id").alias("a"), F.col(name).alias(f"{name}_a"))
+    right = values.select(F.col("doc_id").alias("b"), F.col(name).alias(f"{name}_b"))
+    return pairs.join(left.hint("merge"), "a").join(right.hint("merge"), "b").select("a", "b", f"{name}_a", f"{name}_b")
+
+
+def _linked(pairs: DataFrame, sizes: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
+    """Those of the distinct ``pairs`` (a, b) whose sets are similar enough. Few pass the suffix filter in vain."""
+    pairs = staged(_with_both(pairs, sizes, "ranges").mapInArrow(
+        _suffix_filter(percent), "a long, b long").distinct(), "similar")
     ids = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
     bits = np.zeros(_MEMBERS, bool)
     # bits of a fixed-size filter, not ids: at most _MEMBERS values however many documents there are
     bits[[r[0] for r in ids.select(F.pmod("doc_id", F.lit(_MEMBERS)).cast("int")).distinct().collect()]] = True
     sets = staged(docs.mapInArrow(_sets(width, bits), "doc_id long, runs binary"), "similar")
-    left = sets.select(F.col("doc_id").alias("a"), F.col("runs").alias("runs_a"))
-    right = sets.select(F.col("doc_id").alias("b"), F.col("runs").alias("runs_b"))
-    # sets grow with the documents: always a shuffle, as in the other large joins here
-    return pairs.join(left.hint("merge"), "a").join(right.hint("merge"), "b").select("a", "b", "runs_a", "runs_b").mapInArrow(
-        _compare(percent), "a long, b long")
+    return _with_both(pairs, sets, "runs").mapInArrow(_compare(percent), "a long, b long")
 
 
 def similar_groups(documents: DataFrame, width: int = WIDTH, percent: int = PERCENT) -> DataFrame:
@@ -141,7 +167,7 @@ def similar_groups(documents: DataFrame, width: int = WIDTH, percent: int = PERC
     text_session(documents.sparkSession)
     docs = documents.select(F.col("doc_id").cast("long"), "text")
     profile = staged(docs.mapInArrow(_profiles(width, CELLS),
-                                     "doc_id long, n_shingles long, set_id binary, cell int, uses long"), "similar")
+                                     "doc_id long, n_shingles long, set_id binary, ranges binary, cell int, uses long"), "similar")
     sizes = profile.where("set_id is not null").drop("cell", "uses")
     rank = np.zeros(CELLS, np.int16)
     cells = profile.where("cell is not null").groupBy("cell").agg(F.sum("uses").alias("uses"))
@@ -169,7 +195,7 @@ def similar_groups(documents: DataFrame, width: int = WIDTH, percent: int = PERC
     star = staged(meets.where("doc_id != pivot").where(
         _may_link(F.col("n"), F.col("place"), F.col("pivot_n"), F.col("pivot_place"), percent)).select(
         F.least("doc_id", "pivot").alias("a"), F.greatest("doc_id", "pivot").alias("b")).distinct(), "similar")
-    links = staged(_linked(star, docs, width, percent), "similar")
+    links = staged(_linked(star, sizes, docs, width, percent), "similar")
     groups = staged(components(links), "similar")
 
     placed = meets.select("gram", "doc_id", "n", "place").join(
@@ -182,7 +208,7 @@ def similar_groups(documents: DataFrame, width: int = WIDTH, percent: int = PERC
                   & _may_link(F.col("x.n"), F.col("x.place"), F.col("y.n"), F.col("y.place"), percent))
     rest = staged(rest.select(F.least("x.doc_id", "y.doc_id").alias("a"), F.greatest("x.doc_id", "y.doc_id").alias("b"))
                   .distinct().join(star, ["a", "b"], "left_anti"), "similar")
-    more = _linked(rest, docs, width, percent)
+    more = _linked(rest, sizes, docs, width, percent)
 
     # texts of one doc_id share a node as well: their sets' first ids are linked to the doc_id itself
     own = sizes.join(firsts, "set_id").where("doc_id != first_id").select(
