@@ -163,6 +163,12 @@ def test_page_text_leaves_out_boilerplate():
     assert [pages.main_text(x) for x in (None, "", "<p>", "<script>x")] == [""] * 4
 
 
+@pytest.mark.parametrize("menu", ["<select>" + "<option>Land" * 500 + "</select>", "<nav><ul>" + "<li>Go" * 500 + "</ul></nav>",
+                                  "<header><ul>" + "<li><div>Go" * 500 + "</header>"])
+def test_long_lists_without_end_tags_do_not_hide_the_article(menu):
+    assert pages.main_text(f"<body>{menu}<article><p>The text</p></article>") == "The text"
+
+
 def test_leaked_items_are_found_in_long_documents(spark):
     item, long = prose(1, 30), prose(2, 5000)
     near = [*item[:25], *prose(3, 5)]

@@ -9,6 +9,7 @@ split into two clusters. The section that holds most of the content lines is the
 from __future__ import annotations
 
 import re
+from collections import Counter
 from html.parser import HTMLParser
 
 import numpy as np
@@ -46,6 +47,7 @@ class Lines(HTMLParser):
         self.lines: list[tuple[str, int, tuple[int, ...]]] = []
         self.kinds = ["root"]  # kind of each section met
         self.open: list[tuple[str, int, bool]] = []  # tag, section or -1, whether boilerplate begins here
+        self.depth: Counter[str] = Counter()  # open elements of each tag
         self.path: tuple[int, ...] = (0,)
         self.hidden = 0
         self.text: list[str] = []
@@ -82,6 +84,7 @@ class Lines(HTMLParser):
             self.path += (section,)
         self.hidden += hides
         self.open.append((tag, section, hides))
+        self.depth[tag] += 1
 
     def handle_startendtag(self, tag, attrs):
         self.handle_starttag(tag, attrs)
@@ -92,14 +95,15 @@ class Lines(HTMLParser):
         self.tags += 1
         if tag in BLOCKS:
             self.block()
-        for k in range(len(self.open) - 1, max(-1, len(self.open) - 200), -1):
-            if self.open[k][0] == tag:
-                for _, section, hides in self.open[k:]:
-                    self.hidden -= hides
-                    if section >= 0:
-                        self.path = self.path[:-1]
-                del self.open[k:]
-                return
+        if not self.depth[tag]:
+            return
+        closed = None
+        while closed != tag:  # what was left open inside ends with it
+            closed, section, hides = self.open.pop()
+            self.depth[closed] -= 1
+            self.hidden -= hides
+            if section >= 0:
+                self.path = self.path[:-1]
 
     def handle_data(self, data):
         if not self.hidden:
