@@ -185,3 +185,16 @@ def test_secrets_follow_names():
         assert [text[s:e] for _, s, e in secrets.secret_spans(text)] == wanted
         assert secrets.secret_spans(secrets.redact(text)) == []
     assert secrets.redact(None) is None
+
+
+@pytest.mark.parametrize("secret", ["Tr0ub4dor&3xyz", "Tr0ub4dor!3xyz", "Tr0ub4:dor99", "abcdef$1=2", "p\u00e4ssw\u00f6rt99"])
+@pytest.mark.parametrize("line", ['password = "{}"', "password: {}", "token='{}'", "API_KEY={}\n"])
+def test_secrets_are_replaced_to_their_end(line, secret):
+    # made-up credentials
+    assert secret[-2:] not in secrets.redact(line.format(secret))
+
+
+def test_quoted_secrets_with_blanks_and_neighbours():
+    # made-up credentials
+    assert secrets.redact('password = "correct horse battery" # x') == '[redacted]" # x'
+    assert secrets.redact("/?token=abcdef123&user=bob") == "/?[redacted]&user=bob"

@@ -42,6 +42,8 @@ _VALUE = re.compile(r"""[ \t]*(?::=|=>|==?|:)[ \t]*(?:"((?:[^"\\\n]|\\.)*)"|'((?
                     r"""([A-Za-z_][\w.]*)(?![\w/+=-])|([^\s"',;#(){}\[\]]+))""", re.ASCII)
 _NAME = re.compile(r"""(?<![\w.-])([A-Za-z_][\w.-]*)["'\]]{0,2}$""", re.ASCII)
 _OPERATOR = re.compile(r"[:=]")
+# What belongs to a literal without quotes beyond its first word, up to the next pair of a query string or list.
+_REST = re.compile(r"""(?:(?![&:][\w.-]+[:=])[^\s"',;#(){}\[\]])*""", re.ASCII)
 _NAME_LENGTH = 120
 
 
@@ -79,6 +81,22 @@ def name_literal_pairs(text: str):
         yield name[1], *span
 
 
+def _sensitive_literals(text: str, threshold: float) -> set[tuple[int, int, bool]]:
+    """``(start, end, likely)`` of each literal with a sensitive name, and whether it looks like a secret by itself."""
+    found = set()
+    start = end = 0
+    for name, s, e in name_literal_pairs(text):
+        weight = name_weight(name)
+        if not weight or start <= s and e <= end:
+            continue
+        e = _REST.match(text, e).end()
+        likely = weight * literal_weight(text[s:e]) >= threshold
+        found.add((s, e, likely))
+        if likely:
+            start, end = s, e
+    return found
+
+
 def secret_spans(text: str | None, threshold: float = 0.5) -> list[tuple[str, int, int]]:
     """All ``(kind, start, end)`` of one text in code points, by start, then kind; NULL reads as empty."""
     if not text:
@@ -91,13 +109,13 @@ def secret_spans(text: str | None, threshold: float = 0.5) -> list[tuple[str, in
     spans += [("hex", m.start(), m.end()) for m in HEX.finditer(text)]
     if any(hint in lower for hint in _NAME_HINTS):
         taken = sorted((s, e) for _, s, e in spans)
-        found = {(s, e) for name, s, e in name_literal_pairs(text)
-                 if name_weight(name) * literal_weight(text[s:e]) >= threshold}
-        k = 0
-        for s, e in sorted(found):
-            while k < len(taken) and taken[k][1] <= s:
+        k = reach = 0
+        for s, e, likely in sorted(_sensitive_literals(text, threshold)):
+            while k < len(taken) and taken[k][0] <= s:
+                reach = max(reach, taken[k][1])
                 k += 1
-            if not any(a < e and s < b for a, b in taken[k:k + 3]):
+            # the rest of a literal that a pattern found in part is secret too, whatever it looks like
+            if e > reach and (likely or reach > s):
                 spans.append(("literal", s, e))
     return sorted(spans, key=lambda x: (x[1], KINDS.index(x[0]), x[2]))
 
