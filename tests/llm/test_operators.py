@@ -169,6 +169,15 @@ def test_long_lists_without_end_tags_do_not_hide_the_article(menu):
     assert pages.main_text(f"<body>{menu}<article><p>The text</p></article>") == "The text"
 
 
+@pytest.mark.parametrize("length", [5, 50, 5000])
+def test_pages_without_articles_keep_title_and_last_part(length):
+    body = "<p>" + "Some words of text. " * length
+    title = f"<body><ul class=menu><li>Home</ul><div><h1>Title</h1><div>{body}</div></div>"
+    assert pages.main_text(title).startswith("Title\nSome words")
+    parts = f"<body><div>Home</div><div><div>{body}</div><div><p>{'The last part of it. ' * 5}</div></div>"
+    assert pages.main_text(parts).endswith("text.\n" + " ".join(["The last part of it."] * 5))
+
+
 def test_leaked_items_are_found_in_long_documents(spark):
     item, long = prose(1, 30), prose(2, 5000)
     near = [*item[:25], *prose(3, 5)]

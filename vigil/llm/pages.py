@@ -2,7 +2,7 @@
 
 The page is read as a stream of parser events, without a tree. Every block of text becomes a line with its text-to-tag
 ratio. The ratios are smoothed with a Gaussian, so that a short paragraph between long ones counts as content, and
-split into two clusters. The section that holds most of the content lines is the article; boilerplate elements
+split into two clusters. The innermost section that holds all content lines is the article. Boilerplate elements
 (menus, adverts, forms, comments and the like) never enter it.
 """
 
@@ -36,20 +36,27 @@ BLOCKS = frozenset("html body address article aside blockquote center dd details
 SECTIONS = frozenset("body article main section div td blockquote".split())
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 
+HEADINGS = {f"h{k}": k for k in range(1, 7)}
+
 SIGMA = 1.0  # of the Gaussian, in lines
 
 
 class Lines(HTMLParser):
-    """Collects ``(text, tags, sections)`` for each block of text outside boilerplate."""
+    """Collects ``(text, tags, section, heading)`` for each block of text outside boilerplate elements.
+
+    Sections form a tree and are numbered as they begin, so that all sections in one follow it without a gap.
+    """
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.lines: list[tuple[str, int, tuple[int, ...]]] = []
-        self.kinds = ["root"]  # kind of each section met
-        self.open: list[tuple[str, int, bool]] = []  # tag, section or -1, whether boilerplate begins here
+        self.lines: list[tuple[str, int, int, int]] = []
+        self.kinds = ["root"]  # of each section
+        self.parents = [0]
+        self.open: list[tuple[str, int, bool]] = []  # tag, and the section and hidden state around it
         self.depth: Counter[str] = Counter()  # open elements of each tag
-        self.path: tuple[int, ...] = (0,)
-        self.hidden = 0
+        self.section = 0
+        self.hidden = False
+        self.heading = 0  # 1 to 6 in a heading
         self.text: list[str] = []
         self.tags = 0
 
@@ -60,14 +67,16 @@ class Lines(HTMLParser):
     def block(self) -> None:
         text = " ".join("".join(self.text).split())
         if text:
-            self.lines.append((text, self.tags, self.path))
+            self.lines.append((text, self.tags, self.section, self.heading))
             self.tags = 0
         self.text = []
+        self.heading = 0
 
     def handle_starttag(self, tag, attrs):
         self.tags += 1
         if tag in BLOCKS:
             self.block()
+            self.heading = HEADINGS.get(tag, 0)
         elif tag == "br":
             self.text.append(" ")
         if tag in _VOID:
@@ -77,14 +86,13 @@ class Lines(HTMLParser):
         hides = tag in BOILERPLATE or marked
         if not hides and tag not in SECTIONS and not (self.hidden and tag in BLOCKS and tag != "p"):
             return
-        section = -1
-        if tag in SECTIONS and not hides and not self.hidden:
-            section = len(self.kinds)
-            self.kinds.append(tag)
-            self.path += (section,)
-        self.hidden += hides
-        self.open.append((tag, section, hides))
+        self.open.append((tag, self.section, self.hidden))
         self.depth[tag] += 1
+        self.hidden = self.hidden or hides
+        if not self.hidden:
+            self.kinds.append(tag)
+            self.parents.append(self.section)
+            self.section = len(self.kinds) - 1
 
     def handle_startendtag(self, tag, attrs):
         self.handle_starttag(tag, attrs)
@@ -99,11 +107,9 @@ class Lines(HTMLParser):
             return
         closed = None
         while closed != tag:  # what was left open inside ends with it
-            closed, section, hides = self.open.pop()
+            closed, section, hidden = self.open.pop()
             self.depth[closed] -= 1
-            self.hidden -= hides
-            if section >= 0:
-                self.path = self.path[:-1]
+        self.section, self.hidden = section, hidden
 
     def handle_data(self, data):
         if not self.hidden:
@@ -133,6 +139,20 @@ def content_lines(lengths: np.ndarray, tags: np.ndarray, sigma: float = SIGMA) -
     return smooth >= threshold
 
 
+def with_headings(lines: list, content: list[bool], last: list[int]) -> list[bool]:
+    """``content`` with the headings of content: an h1 heads all up to the next, others only text of their section."""
+    out = list(content)
+    for i, (_, _, section, rank) in enumerate(lines):
+        if rank and not content[i]:
+            for j in range(i + 1, len(lines)):
+                if 0 < lines[j][3] <= rank:
+                    break
+                if content[j] and (rank == 1 or section <= lines[j][2] <= last[section]):
+                    out[i] = True
+                    break
+    return out
+
+
 def main_text(html: str | None) -> str:
     """Main text of one page, its blocks joined by line feeds; NULL, empty and textless pages give ''."""
     if not html:
@@ -142,19 +162,30 @@ def main_text(html: str | None) -> str:
     lines = parser.finish().lines
     if not lines:
         return ""
-    lengths = np.array([len(t) for t, _, _ in lines])
-    content = content_lines(lengths, np.array([n for _, n, _ in lines]))
-    weight: dict[int, int] = {}
-    for (_, _, path), n, chosen in zip(lines, lengths.tolist(), content.tolist()):
-        if chosen:
-            for section in path:
-                weight[section] = weight.get(section, 0) + n
-    total = weight[0]
-    # articles the author marked come first; without them, the innermost section with nearly all of the content
-    kept = {s for s, w in weight.items() if parser.kinds[s] in ("article", "main") and 10 * w >= total}
+    content = content_lines(np.array([len(x[0]) for x in lines]), np.array([x[1] for x in lines])).tolist()
+    last = list(range(len(parser.kinds)))  # the last section in each
+    for s in range(len(last) - 1, 0, -1):
+        last[parser.parents[s]] = max(last[parser.parents[s]], last[s])
+
+    def weights(chosen):
+        weight = [0] * len(last)
+        for (text, _, section, _), c in zip(lines, chosen):
+            weight[section] += c * len(text)
+        for s in range(len(last) - 1, 0, -1):
+            weight[parser.parents[s]] += weight[s]
+        return weight
+
+    # articles the author marked come first; without them, the innermost section with all of the content
+    weight = weights(content)
+    kept = [s for s, w in enumerate(weight) if w and parser.kinds[s] in ("article", "main") and 10 * w >= weight[0]]
     if not kept:
-        kept = {max(s for s, w in weight.items() if 10 * w >= 9 * total)}
-    return "\n".join(t for t, _, path in lines if not kept.isdisjoint(path))
+        weight = weights(with_headings(lines, content, last))
+        kept = [max(s for s, w in enumerate(weight) if w == weight[0])]
+    inside = [False] * len(last)
+    for s in kept:
+        if not inside[s]:
+            inside[s:last[s] + 1] = [True] * (last[s] + 1 - s)
+    return "\n".join(x[0] for x in lines if inside[x[2]])
 
 
 def _extract(batches):
