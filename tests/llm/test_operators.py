@@ -178,6 +178,22 @@ def test_pages_without_articles_keep_title_and_last_part(length):
     assert pages.main_text(parts).endswith("text.\n" + " ".join(["The last part of it."] * 5))
 
 
+@pytest.mark.parametrize("wrapper", ["div class='content with-sidebar'", "ul class=nav", "x-page class='no-header'"])
+def test_marked_wrappers_do_not_hide_articles(wrapper):
+    end = wrapper.split()[0]
+    html = (f"<body><{wrapper}><div class=sidebar><a>Links</a></div><article><p>The text</p><div class=comments>"
+            f"<article class=comment><p>I disagree</article></div></article></{end}><div>Us</div>")
+    assert pages.main_text(html) == "The text"
+
+
+def test_marked_sections_that_read_like_the_article_are_kept():
+    text = "Some words of running text. " * 20
+    html = f"<article><p>{text}<section id=related-work><p>{text}</section><div class=share><a>Like</a><a>Send</a></div>"
+    assert pages.main_text(html) == "\n".join([text.strip()] * 2)
+    assert pages.main_text(f"<div>Home</div><div class=with-sidebar><p>{text}</div>").endswith(text.strip())
+    assert pages.main_text("<article><p>One <span class=share>Send <b>it</b></span> line</article>") == "One line"
+
+
 def test_leaked_items_are_found_in_long_documents(spark):
     item, long = prose(1, 30), prose(2, 5000)
     near = [*item[:25], *prose(3, 5)]

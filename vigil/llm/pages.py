@@ -3,7 +3,8 @@
 The page is read as a stream of parser events, without a tree. Every block of text becomes a line with its text-to-tag
 ratio. The ratios are smoothed with a Gaussian, so that a short paragraph between long ones counts as content, and
 split into two clusters. The innermost section that holds all content lines is the article. Boilerplate elements
-(menus, adverts, forms, comments and the like) never enter it.
+(menus, forms and the like) never enter it; sections that only their names mark as boilerplate do when they read like
+the article, and an article inside them is read as if they were not there.
 """
 
 from __future__ import annotations
@@ -36,9 +37,12 @@ BLOCKS = frozenset("html body address article aside blockquote center dd details
 SECTIONS = frozenset("body article main section div td blockquote".split())
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 
+_UNMARKED = frozenset("html body".split())  # their names tell of the whole page
+_INLINE, _ELEMENT = 1, 2  # hidden by the name of an inline element, or as a boilerplate element
 HEADINGS = {f"h{k}": k for k in range(1, 7)}
 
 SIGMA = 1.0  # of the Gaussian, in lines
+PROSE = 25  # characters per tag of running text, at least
 
 
 class Lines(HTMLParser):
@@ -52,10 +56,11 @@ class Lines(HTMLParser):
         self.lines: list[tuple[str, int, int, int]] = []
         self.kinds = ["root"]  # of each section
         self.parents = [0]
-        self.open: list[tuple[str, int, bool]] = []  # tag, and the section and hidden state around it
+        self.marks = [0]  # the innermost section around, or itself, that is named like boilerplate
+        self.open: list[tuple[str, int, int]] = []  # tag, and the section and hidden state around it
         self.depth: Counter[str] = Counter()  # open elements of each tag
         self.section = 0
-        self.hidden = False
+        self.hidden = 0  # or what hides the text: _INLINE, _ELEMENT
         self.heading = 0  # 1 to 6 in a heading
         self.text: list[str] = []
         self.tags = 0
@@ -81,18 +86,29 @@ class Lines(HTMLParser):
             self.text.append(" ")
         if tag in _VOID:
             return
-        marked = any(k in ("class", "id", "role") and v and not BOILERPLATE_WORDS.isdisjoint(
-            re.split(r"[^a-z]+", v.lower())) for k, v in attrs) and tag not in ("html", "body", "article", "main")
-        hides = tag in BOILERPLATE or marked
-        if not hides and tag not in SECTIONS and not (self.hidden and tag in BLOCKS and tag != "p"):
+        around = self.marks[self.section]
+        article = tag in ("article", "main")
+        # the name of an article says something only in a marked part, where it may be a comment or a teaser
+        marked = self.hidden != _ELEMENT and tag not in _UNMARKED and (not article or around or self.hidden) and any(
+            k in ("class", "id", "role") and v and not BOILERPLATE_WORDS.isdisjoint(re.split(r"[^a-z]+", v.lower()))
+            for k, v in attrs)
+        if not marked and tag not in BOILERPLATE and tag not in SECTIONS and not (
+                (self.hidden or around) and tag in BLOCKS and tag != "p"):
             return
         self.open.append((tag, self.section, self.hidden))
         self.depth[tag] += 1
-        self.hidden = self.hidden or hides
-        if not self.hidden:
-            self.kinds.append(tag)
+        if tag in BOILERPLATE:
+            self.hidden = _ELEMENT
+        elif marked and tag not in BLOCKS:
+            self.hidden = self.hidden or _INLINE
+        elif article and not marked and self.hidden == _INLINE:
+            self.hidden = 0
+        if not self.hidden and (marked or tag in SECTIONS):
+            section = len(self.kinds)
+            self.kinds.append("section" if marked else tag)
             self.parents.append(self.section)
-            self.section = len(self.kinds) - 1
+            self.marks.append(section if marked else 0 if article else around)
+            self.section = section
 
     def handle_startendtag(self, tag, attrs):
         self.handle_starttag(tag, attrs)
@@ -139,6 +155,22 @@ def content_lines(lengths: np.ndarray, tags: np.ndarray, sigma: float = SIGMA) -
     return smooth >= threshold
 
 
+def without_marked(lines: list, marks: list[int]) -> list:
+    """``lines`` without those of marked sections that have far less text per tag than the content around them."""
+    plain = [x for x in lines if not marks[x[2]]]
+    if not plain or len(plain) == len(lines):
+        return lines
+    lengths, tags = np.array([len(x[0]) for x in plain]), np.array([x[1] for x in plain])
+    content = content_lines(lengths, tags)
+    least = max(PROSE, lengths[content].sum() / max(1, tags[content].sum()) / 2)
+    sums: dict[int, list[int]] = {}
+    for text, n, section, _ in lines:
+        own = sums.setdefault(marks[section], [0, 0])
+        own[0] += len(text)
+        own[1] += n
+    return [x for x in lines if not (m := marks[x[2]]) or sums[m][0] >= least * max(1, sums[m][1])]
+
+
 def with_headings(lines: list, content: list[bool], last: list[int]) -> list[bool]:
     """``content`` with the headings of content: an h1 heads all up to the next, others only text of their section."""
     out = list(content)
@@ -159,7 +191,7 @@ def main_text(html: str | None) -> str:
         return ""
     parser = Lines()
     parser.feed(html)
-    lines = parser.finish().lines
+    lines = without_marked(parser.finish().lines, parser.marks)
     if not lines:
         return ""
     content = content_lines(np.array([len(x[0]) for x in lines]), np.array([x[1] for x in lines])).tolist()
