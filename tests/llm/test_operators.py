@@ -147,6 +147,21 @@ def test_licences_come_from_headers_and_directories(spark):
                      5: (None, None)}
 
 
+def test_common_notices_are_recognised(spark):
+    wanted = {
+        "SPDX-License-Identifier: MIT": "MIT", "// SPDX-License-Identifier: Apache-2.0 */": "Apache-2.0",
+        "# SPDX-License-Identifier: (ISC OR GPL-2.0-only)": "(ISC OR GPL-2.0-only)",
+        "Copyright (c) 2020 Example Corp. All rights reserved.": "Proprietary",
+        "This project is released under the MIT License. See the LICENSE file in the root for details.": "MIT",
+        "Licensed under the Apache License, Version 2.0 (the \"License\");": "Apache-2.0",
+        "Ask the office for a fishing license before you go to the lake.": None,
+        "They were copying the text of the song by hand.": None}
+    files = spark.createDataFrame([(i, f"f{i}", f"x\n{t}\ny") for i, t in enumerate(wanted)],
+                                  "doc_id long, path string, text string")
+    found = {r.doc_id: r.licence for r in licences.find_licences(files).collect()}
+    assert found == dict(enumerate(wanted.values()))
+
+
 def test_archives_round_trip(spark, tmp_path):
     rows = [(1, "http://a/ b", "same"), (2, None, "same"), (3, "u", None), (4, "u", "é\r\n\r\n" * 50_000), (5, "u", "same")]
     table = spark.createDataFrame(rows, "page_id long, url string, html string").repartition(2)

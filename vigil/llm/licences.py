@@ -1,6 +1,7 @@
 """Licences of source files, from their own headers or from the nearest licence file above them.
 
-Lines that speak of licences are compared with licence templates by the cosine of sparse TF-IDF vectors. A file
+SPDX lines name their licence. Other lines that speak of licences are compared with licence templates by the cosine of
+sparse TF-IDF vectors. A file
 without a header of its own inherits the licence of the nearest directory on its path that has a licence file.
 """
 
@@ -29,6 +30,9 @@ TEMPLATES = (
     ("Proprietary", "All rights reserved."),
 )
 NOTICE = r"(?i)licen[sc]e|copying|redistribut|permission is hereby|all rights reserved|spdx|creative commons"
+#: An SPDX line with its identifier, or several joined by operators.
+SPDX = (r"(?i)spdx-license-identifier:\s*(\(*[a-z0-9][a-z0-9.+:-]*\)*"
+        r"(?:\s+(?:and|or|with)\s+\(*[a-z0-9][a-z0-9.+:-]*\)*)*)")
 LICENCE_FILE = r"(?i)^(licen[sc]e|copying|unlicense|notice)([.-].*)?$"
 THRESHOLD = 0.6
 
@@ -40,30 +44,38 @@ def _terms(text: Column) -> Column:
 def score_notices(notices: DataFrame, templates=TEMPLATES) -> DataFrame:
     """``notice, licence, score`` with the most similar template for each distinct text in ``notices`` (notice).
 
-    Terms are weighted by how few notices and templates have them, over all rows. Ties go to one of them by name.
+    An SPDX line gets the licence it names, with score 1. Terms are weighted by how few of all distinct notices and
+    templates have them. Terms of no template, such as names of owners and projects, say nothing about which licence it
+    is and are left out. Ties go to one of the templates by name.
     """
+    distinct = notices.where("notice is not null").select("notice").distinct().withColumn(
+        "named", F.regexp_extract("notice", SPDX, 1))
     # numbered, as a licence has several templates
     known = notices.sparkSession.range(1).select(F.inline(F.array(*[
-        F.struct(F.lit(f"{k}:{name}").alias("licence"), F.lit(text).alias("notice"))
+        F.struct(F.lit(f"{k}:{name}").alias("licence"), F.lit(text).alias("notice"), F.lit("").alias("named"))
         for k, (name, text) in enumerate(templates)])))
-    texts = notices.select(F.lit(None).cast("string").alias("licence"), "notice").distinct().union(known)
+    texts = staged(distinct.select(F.lit(None).cast("string").alias("licence"), "notice", "named").union(known), "licences")
     terms = staged(texts.select("licence", "notice", F.explode(_terms(F.col("notice"))).alias("term")).groupBy(
         "licence", "notice", "term").count(), "licences")
-    # the number of licences a term appears in tells more than how often people repeat one notice
-    total = len(templates) + 1
-    spread = terms.groupBy("term").agg(F.count_distinct("licence").alias("n"))
-    weighted = terms.join(spread, "term").withColumn("weight", F.col("count") * F.log((total + 1) / (F.col("n") + 0.5)))
+    total = texts.count()
+    # as few rows as the templates have terms, whatever the number of notices
+    spread = terms.groupBy("term").agg(F.count("*").alias("n"), F.count("licence").alias("known")).where("known > 0")
+    weighted = terms.join(F.broadcast(spread), "term").withColumn(
+        "weight", F.col("count") * F.log((total + 1) / (F.col("n") + 0.5)))
     unit = weighted.groupBy("licence", "notice").agg(F.sqrt(F.sum(F.col("weight") ** 2)).alias("norm"))
     unit = unit.withColumn("norm", F.greatest("norm", F.lit(1e-9)))
     own = weighted.where("licence is null").select("notice", "term", "weight")
     theirs = weighted.where("licence is not null").join(
         unit.where("licence is not null").drop("notice"), "licence").select(
         "licence", "term", (F.col("weight") / F.col("norm")).alias("part"))
-    dots = own.join(theirs, "term").groupBy("notice", "licence").agg(F.sum(F.col("weight") * F.col("part")).alias("dot"))
+    dots = own.join(F.broadcast(theirs), "term").groupBy("notice", "licence").agg(
+        F.sum(F.col("weight") * F.col("part")).alias("dot"))
     scored = dots.join(unit.where("licence is null").drop("licence"), "notice").withColumn(
-        "score", F.col("dot") / F.col("norm"))
-    best = F.max(F.struct("score", "licence"))
-    return scored.groupBy("notice").agg(best.alias("best")).select("notice", F.regexp_replace("best.licence", r"^\d+:", "").alias("licence"), "best.score")
+        "score", F.round(F.col("dot") / F.col("norm"), 9))  # equal texts tie, whatever the order of the sum
+    best = scored.groupBy("notice").agg(F.max(F.struct("score", "licence")).alias("best")).select(
+        "notice", F.regexp_replace("best.licence", r"^\d+:", "").alias("licence"), "best.score")
+    spdx = texts.where("named != ''").select("notice", F.col("named").alias("licence"), F.lit(1.0).alias("score"))
+    return best.join(spdx.select("notice"), "notice", "left_anti").union(spdx)
 
 
 def find_licences(files: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
