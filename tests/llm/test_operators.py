@@ -131,6 +131,15 @@ def test_languages_of_held_out_and_mixed_texts(spark, medium):
     assert {(r.lang_pred, r.score) for r in odd} == {("und", 0.0)}
 
 
+def test_language_sets_do_not_depend_on_the_batch():
+    rng = np.random.default_rng(43)  # one of these made-up texts gains by three languages, but not by two
+    table = rng.normal(0, 0.5, (language.CELLS, 4)).astype(np.float32)
+    letters = list("abcdefghijklmnopqrstuvwxyz")
+    texts = ["".join(rng.choice(letters, 16 * int(rng.integers(5, 40)))) for _ in range(20)]
+    alone = np.concatenate([language.mixtures([t], table) for t in texts])
+    assert np.allclose(language.mixtures(texts, table), alone)
+
+
 def test_trigrams_belong_to_their_texts():
     own, cell = language.trigrams(["a", "", "", "b\u0130c", "12", "a"])
     assert Counter(own.tolist()) == {0: 1, 3: 3, 5: 1}

@@ -120,17 +120,20 @@ def mixtures(texts: list[str], table: np.ndarray) -> np.ndarray:
     size = np.diff(np.append(first, len(text_of)))
     full, _ = _fit(like, first, size, np.ones((len(first), table.shape[1])))
     rank = np.argsort(np.argsort(-full, 1, kind="stable"), 1)
-    best, value = None, None
-    for k in range(1, table.shape[1] + 1):
-        share, fitted = _fit(like, first, size, (rank < k).astype(float))
-        worth = fitted - 0.5 * k * np.log(size + 1) - 2.0 * (k - 1)
-        if best is None:
-            best, value = share, worth
-            continue
-        better = worth > value
-        if not better.any():
+    cost = lambda k: 0.5 * k * np.log(size + 1) + 2.0 * (k - 1)
+    best, value = _fit(like, first, size, (rank < 1).astype(float))
+    value = value - cost(1)
+    for k in range(2, table.shape[1] + 1):
+        # no log likelihood is above 0, so a text worth more than that less the cost is done, whatever its neighbours
+        left = np.flatnonzero(value < -cost(k))
+        if not len(left):
             break
-        best[better], value[better] = share[better], worth[better]
+        windows = np.repeat(value < -cost(k), size)
+        begin = np.cumsum(size[left]) - size[left]
+        share, fitted = _fit(like[windows], begin, size[left], (rank[left] < k).astype(float))
+        worth = fitted - cost(k)[left]
+        better = worth > value[left]
+        best[left[better]], value[left[better]] = share[better], worth[better]
     out[text_of[first]] = best
     return out
 
