@@ -236,6 +236,13 @@ def test_secrets_follow_names():
     assert secrets.redact(None) is None
 
 
+def test_short_items_and_scripts_without_blanks_are_found(spark):
+    items = spark.createDataFrame([(1, "Blue whale song"), (2, "\u6c34\u306f\u4f55\u5ea6\u3067\u6cb8\u9a30\u3057\u307e\u3059\u304b"), (3, "!")],
+                                  "item_id long, text string")
+    texts = ["we heard a blue whale, song and all", "blue whale", "\u554f: \u6c34\u306f\u4f55\u5ea6\u3067\u6cb8\u9a30\u3057\u307e\u3059\u304b\u3002\u767e\u5ea6", "\u6c34\u306f", "!"]
+    assert {(r.doc_id, r.item_id) for r in leakage.contained_items(docs(spark, texts), items).collect()} == {(0, 1), (2, 2)}
+
+
 @pytest.mark.parametrize("secret", ["Tr0ub4dor&3xyz", "Tr0ub4dor!3xyz", "Tr0ub4:dor99", "abcdef$1=2", "p\u00e4ssw\u00f6rt99"])
 @pytest.mark.parametrize("line", ['password = "{}"', "password: {}", "token='{}'", "API_KEY={}\n"])
 def test_secrets_are_replaced_to_their_end(line, secret):
