@@ -115,7 +115,7 @@ def learn(documents: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAMP
     place = F.xxhash64("doc_id")
     chosen = labels.where("quality is not null").select("doc_id", place.alias("place"), (F.col("quality") == 1).alias(
         "good")).orderBy("place", "doc_id", "good").limit(max_examples)
-    rows = documents.select("doc_id", "text").join(chosen, "doc_id").select("place", "good", "text")
+    rows = documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("place", "good", "text")
     examples = staged(rows.mapInArrow(_examples, "place long, good boolean, cells array<int>, shares array<float>"),
                       "classifier")
     passes = examples.withColumn("pass", F.explode(F.sequence(F.lit(1), F.lit(PASSES))))
