@@ -216,7 +216,7 @@ def repair_conversations(turns: DataFrame, conversations: DataFrame | None = Non
     ``truncated`` turns by their first fault; ``illegal`` neighbours; the repair's ``cost``; ``audit``, one letter for
     each edit in order (K keep, R rerole, D delete, I insert); and ``repaired_sha256`` of the repaired turns as
     ``role:text`` lines. Turns go by number, those without one first; equal numbers by role and text. Repeated rows are
-    duplicates. ``conversations`` (conv_id) names those to report; without turns they have nothing wrong. Other columns
+    duplicates. A turn with an empty role cannot stay as it is. ``conversations`` (conv_id) names those to report; without turns they have nothing wrong. Other columns
     are ignored.
     """
     text_session(turns.sparkSession)
