@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import json
 import os
+import re
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +26,9 @@ UNIT = 8  # lengths are rounded up to multiples of this to form classes
 GAP = 1e-3  # the plan may use this share of sequences more than the best one
 _RANKED = 50_000  # pieces numbered in one group, about
 _PLACES = 1 << 32  # places of one class in a sequence
+# Longer runs of white space are encoded apart: the splitting pattern would go back and forth in them until it gives up.
+_LONG = 100_000
+_LONG_SPACE = re.compile(r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{%d,}" % _LONG)
 _SPLIT = (r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
 
 
@@ -45,15 +49,34 @@ def byte_ranks(tokenizer_file: str) -> tuple[dict[bytes, int], dict[str, int]]:
             if token not in special}, special
 
 
+def encoder(ranks: dict[bytes, int], special: dict[str, int]):
+    """Function from a text to its token ids, for texts of any length."""
+    import tiktoken
+
+    coder = tiktoken.Encoding("corpus", pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens=special)
+    whole = tiktoken.Encoding("runs", pat_str="(?s:.+)", mergeable_ranks=ranks, special_tokens={})
+
+    def encode(text: str) -> np.ndarray:
+        parts, at = [], 0
+        for run in _LONG_SPACE.finditer(text) if len(text) >= _LONG else ():
+            start, end = run.span()
+            if end < len(text) and not text.startswith(tuple(special), end):
+                end -= 1  # the last blank belongs to the word after it
+            parts += [coder.encode_to_numpy(text[at:start], allowed_special="all"), whole.encode_to_numpy(text[start:end])]
+            at = end
+        parts.append(coder.encode_to_numpy(text[at:], allowed_special="all"))
+        return np.concatenate(parts) if at else parts[0]
+
+    return encode
+
+
 def _pieces(ranks: dict[bytes, int], special: dict[str, int], length: int, end: int):
     def run(batches):
-        import tiktoken
-
-        coder = tiktoken.Encoding("corpus", pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens=special)
+        encode = encoder(ranks, special)
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist()):
-                ids = np.append(coder.encode_to_numpy(text or "", allowed_special="all"), end).astype("<u4")
+                ids = np.append(encode(text or ""), end).astype("<u4")
                 rows += [(doc_id, at, min(length, len(ids) - at), ids[at : at + length].tobytes(), len(ids))
                          for at in range(0, len(ids), length)]
             kinds = (pa.int64(), pa.int64(), pa.int64(), pa.binary(), pa.int64())
@@ -180,12 +203,13 @@ def pack(pieces: DataFrame, length: int = LENGTH, unit: int = UNIT) -> DataFrame
     Sequences hold at most ``length`` tokens, their pieces lie one after the other from 0. Columns of ``pieces`` named
     sequence_id, offset, size, rank, salt or place are replaced. An empty table gives an empty one.
     """
+    unit = min(unit, length)
     rows = pieces.drop("sequence_id", "offset", "size", "rank", "salt", "place").withColumn(
-        "size", F.least(F.ceil(F.col("length") / unit) * unit, F.lit(length)).cast("long"))
+        "size", (F.least(F.ceil(F.col("length") / unit), F.lit(length // unit)) * unit).cast("long"))
     rows = staged(rows, "packing")
     found = sorted(tuple(r) for r in rows.groupBy("size").count().collect())  # at most length / unit rows
     classes = np.array([s for s, _ in found], np.int64)
-    plan = cutting_plan(-(-classes // unit), np.array([n for _, n in found], float), length // unit)
+    plan = cutting_plan(classes // unit, np.array([n for _, n in found], float), length // unit)
 
     # ranks within a class: numbered in groups of bounded size, then shifted by what the groups before them hold
     groups = sum(n for _, n in found) // _RANKED + 1
