@@ -22,7 +22,9 @@ from vigil.llm.common import read_table, text_session
 
 #: Elements whose content is never article text.
 BOILERPLATE = frozenset("head nav header footer aside form script style noscript template iframe object svg canvas "
-                        "button select option textarea dialog menu".split())
+                        "button select option textarea dialog menu title".split())
+#: Elements that a head can hold; any other one, and text, ends it even without an end tag.
+HEAD = frozenset("head title meta link style script base noscript template basefont bgsound".split())
 #: Words in a class, id or role that mark boilerplate.
 BOILERPLATE_WORDS = frozenset(
     "ad ads advert adverts advertisement advertising banner sponsor sponsored promo cookie cookies consent gdpr notice "
@@ -38,7 +40,8 @@ SECTIONS = frozenset("body article main section div td blockquote".split())
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 
 _UNMARKED = frozenset("html body".split())  # their names tell of the whole page
-_INLINE, _ELEMENT = 1, 2  # hidden by the name of an inline element, or as a boilerplate element
+# hidden by the name of an inline element, in a form, or as another boilerplate element
+_INLINE, _FORM, _ELEMENT = 1, 2, 3
 HEADINGS = {f"h{k}": k for k in range(1, 7)}
 
 SIGMA = 1.0  # of the Gaussian, in lines
@@ -51,8 +54,9 @@ class Lines(HTMLParser):
     Sections form a tree and are numbered as they begin, so that all sections in one follow it without a gap.
     """
 
-    def __init__(self) -> None:
+    def __init__(self, forms: bool = False) -> None:
         super().__init__(convert_charrefs=True)
+        self.forms = forms  # whether text in forms counts
         self.lines: list[tuple[str, int, int, int]] = []
         self.kinds = ["root"]  # of each section
         self.parents = [0]
@@ -60,7 +64,7 @@ class Lines(HTMLParser):
         self.open: list[tuple[str, int, int]] = []  # tag, and the section and hidden state around it
         self.depth: Counter[str] = Counter()  # open elements of each tag
         self.section = 0
-        self.hidden = 0  # or what hides the text: _INLINE, _ELEMENT
+        self.hidden = 0  # or what hides the text: _INLINE, _FORM, _ELEMENT
         self.heading = 0  # 1 to 6 in a heading
         self.text: list[str] = []
         self.tags = 0
@@ -78,6 +82,8 @@ class Lines(HTMLParser):
         self.heading = 0
 
     def handle_starttag(self, tag, attrs):
+        if tag not in HEAD and self.open and self.open[-1][0] == "head":
+            self.leave("head")
         self.tags += 1
         if tag in BLOCKS:
             self.block()
@@ -97,11 +103,13 @@ class Lines(HTMLParser):
             return
         self.open.append((tag, self.section, self.hidden))
         self.depth[tag] += 1
-        if tag in BOILERPLATE:
+        if tag == "form":
+            self.hidden = self.hidden if self.forms else max(self.hidden, _FORM)
+        elif tag in BOILERPLATE:
             self.hidden = _ELEMENT
         elif marked and tag not in BLOCKS:
             self.hidden = self.hidden or _INLINE
-        elif article and not marked and self.hidden == _INLINE:
+        elif article and not marked and self.hidden in (_INLINE, _FORM):
             self.hidden = 0
         if not self.hidden and (marked or tag in SECTIONS):
             section = len(self.kinds)
@@ -119,8 +127,11 @@ class Lines(HTMLParser):
         self.tags += 1
         if tag in BLOCKS:
             self.block()
-        if not self.depth[tag]:
-            return
+        if self.depth[tag]:
+            self.leave(tag)
+
+    def leave(self, tag):
+        """Close the innermost open element with this tag."""
         closed = None
         while closed != tag:  # what was left open inside ends with it
             closed, section, hidden = self.open.pop()
@@ -128,6 +139,8 @@ class Lines(HTMLParser):
         self.section, self.hidden = section, hidden
 
     def handle_data(self, data):
+        if self.open and self.open[-1][0] == "head" and not data.isspace():
+            self.leave("head")
         if not self.hidden:
             self.text.append(data)
 
@@ -189,10 +202,13 @@ def main_text(html: str | None) -> str:
     """Main text of one page, its blocks joined by line feeds; NULL, empty and textless pages give ''."""
     if not html:
         return ""
-    parser = Lines()
-    parser.feed(html)
-    lines = without_marked(parser.finish().lines, parser.marks)
-    if not lines:
+    for forms in (False, True):  # a form around the whole page counts where nothing else has text
+        parser = Lines(forms)
+        parser.feed(html)
+        lines = without_marked(parser.finish().lines, parser.marks)
+        if lines:
+            break
+    if not lines or forms and sum(len(x[0]) for x in lines) < PROSE * sum(x[1] for x in lines):
         return ""
     content = content_lines(np.array([len(x[0]) for x in lines]), np.array([x[1] for x in lines])).tolist()
     last = list(range(len(parser.kinds)))  # the last section in each
@@ -207,9 +223,8 @@ def main_text(html: str | None) -> str:
             weight[parser.parents[s]] += weight[s]
         return weight
 
-    # articles the author marked come first; without them, the innermost section with all of the content
-    weight = weights(content)
-    kept = [s for s, w in enumerate(weight) if w and parser.kinds[s] in ("article", "main") and 10 * w >= weight[0]]
+    # articles the author marked come first, all of them; without any, the innermost section with all of the content
+    kept = [s for s, w in enumerate(weights([True] * len(lines))) if w and parser.kinds[s] in ("article", "main")]
     if not kept:
         weight = weights(with_headings(lines, content, last))
         kept = [max(s for s, w in enumerate(weight) if w == weight[0])]
