@@ -113,6 +113,27 @@ def test_packing_keeps_every_token_once(spark):
     assert packing.pack_documents(docs(spark, texts).limit(0), name).count() == 0
 
 
+@pytest.mark.parametrize("run", [" " * 2_000_000, "\n" * 2_000_000, "a" * 2_000_000, "!" * 2_000_000, "\u3000 \t" * 100_000])
+def test_long_runs_get_the_ids_of_the_tokenizers_library(run):
+    from tokenizers import Tokenizer
+
+    name = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    ranks, special = packing.byte_ranks(name)
+    encode, coder = packing.encoder(ranks, special), Tokenizer.from_file(name)
+    for text in (f"one {run}two", f"x{run[:200_000]}{next(iter(special))}{run[:200_000]}"):
+        assert encode(text).tolist() == coder.encode(text, add_special_tokens=False).ids
+
+
+@pytest.mark.parametrize("length", [5, 1000, 1023])
+def test_any_sequence_length_can_be_packed(spark, length):
+    sizes = [length] * 3 + [1 + i % length for i in range(200)]
+    rows = spark.createDataFrame(list(enumerate(sizes)), "doc_id long, length long")
+    found = packing.pack(rows, length).toPandas().sort_values("offset")
+    assert sorted(found.doc_id) == list(range(len(sizes)))
+    for _, mine in found.groupby("sequence_id"):
+        assert mine.offset.tolist() == [0, *mine.length.cumsum().tolist()[:-1]] and mine.length.sum() <= length
+
+
 @pytest.mark.parametrize("seed", range(5))
 def test_cutting_plan_places_the_demand_exactly(seed):
     rng = np.random.default_rng(seed)
@@ -193,6 +214,22 @@ def test_long_lists_without_end_tags_do_not_hide_the_article(menu):
     assert pages.main_text(f"<body>{menu}<article><p>The text</p></article>") == "The text"
 
 
+@pytest.mark.parametrize("html", [
+    "<html><head><title>Site</title><meta charset=utf-8><script>x = 1</script>{}", "<head><noscript><img></noscript>{}",
+    "<title>Site</title>{}", "<body><form action=/><input name=state><nav>Menu</nav>{}</form>"])
+def test_articles_are_found_without_end_of_head_and_in_forms(html):
+    text = "Some words of running text. " * 9
+    for page in (f"<body><article><p>{text}</article>", f"<article><p>{text}</article>", f"<div><p>{text}</div>"):
+        assert pages.main_text(html.format(page)) == text.strip()
+    assert pages.main_text("<head>Plain text") == "Plain text"
+    assert pages.main_text("<form><label>Name</label><input><label>Code</label><input></form>") == ""
+
+
+def test_short_articles_beside_long_ones_are_kept():
+    text = "Some words of running text. " * 200
+    assert pages.main_text(f"<article><p>{text}</article><article><p>Brief.</article>") == text.strip() + "\nBrief."
+
+
 @pytest.mark.parametrize("length", [5, 50, 5000])
 def test_pages_without_articles_keep_title_and_last_part(length):
     body = "<p>" + "Some words of text. " * length

@@ -1,9 +1,10 @@
 """Quality scores of documents from a linear model over hashed word n-grams.
 
 Single words and pairs of neighbours are hashed to a fixed number of cells. Runs of signs count as words, letters keep
-their case, and a word said twice in a row is the same pair whatever the word, since all this tells of quality. A logistic regression over the shares of the cells learns from
-labelled documents one by one, with follow-the-regularised-leader updates: each weight has a learning rate of its own,
-and weights that earn nothing stay at zero. Scoring adds up the weights of a text's cells.
+their case, and a word said twice in a row is the same pair whatever the word, since all this tells of quality. A
+logistic regression over the shares of the cells learns from labelled documents one by one, with
+follow-the-regularised-leader updates: each weight has a learning rate of its own, and weights that earn nothing stay at
+zero. Scoring adds up the weights of a text's cells.
 """
 
 from __future__ import annotations

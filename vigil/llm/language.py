@@ -187,8 +187,12 @@ def document_languages(spark, folder: str) -> DataFrame:
 def with_language(documents: DataFrame, min_share: float = 0.3) -> DataFrame:
     """The rows of ``documents`` in a recognised language, with ``lang`` set to it.
 
-    Texts without letters, and texts of which no language covers ``min_share``, are left out.
+    Texts without letters, and texts of which no language covers ``min_share``, are left out. Where no row has a
+    language to learn from, all rows stay as they are.
     """
-    found = identify(documents.select(*DOCUMENT_COLUMNS), learn(documents))
+    model = learn(documents)
+    if not model[0]:
+        return documents.select(*DOCUMENT_COLUMNS)
+    found = identify(documents.select(*DOCUMENT_COLUMNS), model)
     return found.where((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= min_share)).select(
         *[F.col("lang_pred").alias("lang") if c == "lang" else F.col(c) for c in DOCUMENT_COLUMNS])
