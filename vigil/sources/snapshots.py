@@ -5,10 +5,15 @@ a new version into ``<root>/v=<version>/<table>.parquet`` and writes a small
 ``commit.parquet`` marker last. Readers only trust versions with the marker. A
 version is never rewritten once committed, so a retried job (or a replayed
 streaming micro-batch) that finds its version committed writes nothing.
+
+A job that only adds rows to a table writes them as ``<table>_added.parquet``
+instead of the whole table; readers put the parts together.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -62,13 +67,33 @@ def latest_version(spark: SparkSession, root: str) -> int | None:
     return versions[-1] if versions else None
 
 
-def read_version(spark: SparkSession, root: str, version: int, table: str) -> DataFrame | None:
-    """``table`` as of ``version``: the newest committed version at or below it that wrote it."""
+def read_version(spark: SparkSession, root: str, version: int, table: str,
+                 base: DataFrame | None = None) -> DataFrame | None:
+    """``table`` as of ``version``: the newest committed whole table at or below it, with the rows added since.
+
+    ``base`` stands for the table before the first version, for folders whose versions only add to it.
+    """
+    added, whole = [], None
     for v in reversed([x for x in committed_versions(spark, root) if x <= int(version)]):
-        df = _try_read(spark, table_path(version_path(root, v), table))
-        if df is not None:
-            return df
-    return None
+        folder = version_path(root, v)
+        part = _try_read(spark, table_path(folder, f"{table}_added"))
+        if part is not None:
+            added.append(part)
+        whole = _try_read(spark, table_path(folder, table))
+        if whole is not None:
+            break
+    whole = base if whole is None else whole
+    return None if whole is None else reduce(DataFrame.unionByName, reversed(added), whole)
+
+
+def written(df: DataFrame, purpose: str) -> DataFrame:
+    """``df`` written to shared storage and read back: for results that several tables of a version build on.
+
+    They are worked out once, and the same rows serve every use even when executors are lost.
+    """
+    path = new_work_dir(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def commit_change(spark: SparkSession, result: dict, root: str, version: int) -> str:
