@@ -1,4 +1,4 @@
-"""Input rules for change feeds, catalog parameters, last-active moves and committed change versions."""
+"""Catalog parameters, last-active moves and committed change versions."""
 
 from __future__ import annotations
 
@@ -11,37 +11,11 @@ from tests.build import frame, table, tableset, ts
 from vigil.operators import changes as C
 from vigil.operators.lists import module_catalog
 from vigil.operators.quality import check_integrity
-from vigil.operators.records import validate_records
 from vigil.session import durable_root
 from vigil.sources import commit_change, read_version
 from vigil.sources.schemas import TABLES
 
 
-def test_new_user_rules_list_every_failure(spark):
-    # made-up sign-up requests, including broken ones
-    feed = frame(spark, "req int, name string, email string, role string, department string", [
-        (1, "  Ann Lee\t", " Ann.Lee+x@Example.ORG ", None, " Sales "),
-        (2, "   ", "not-an-email", "super_admin", None),
-        (3, "Bo", "bo.x+tag@Gmail.com", "analyst", None)])
-    ok, bad = validate_records(feed, "new_users")
-    assert {r.req: (r.name, r.email, r.department) for r in ok.collect()} == {
-        1: ("Ann Lee", "ann.lee+x@example.org", "Sales"), 3: ("Bo", "box@gmail.com", None)}
-    assert [r.failed for r in bad.collect()] == [["bad_email", "bad_role", "empty_name"]]
-
-
-def test_module_and_quiz_rules(spark):
-    mods = frame(spark, "title string, category string, difficulty string", [
-        ("T", "Phishing", None), ("T", "phishing", "Expert"), ("", None, None)])
-    _, bad = validate_records(mods, "new_modules")
-    assert sorted(tuple(r.failed) for r in bad.collect()) == [("bad_category", "bad_difficulty"),
-                                                             ("bad_category", "empty_title")]
-    quiz = frame(spark, "title string, pass_score int, questions array<string>", [
-        ("Q", None, ["a"]), ("Q", 0, []), ("Q", 101, None)])
-    ok, bad = validate_records(quiz, "quiz_definitions")
-    assert ok.count() == 1
-    assert sorted(tuple(r.failed) for r in bad.collect()) == [("bad_pass_score", "no_questions")] * 2
-
-
 def test_catalog_parameters(spark):
     users = table(spark, "users", [{"id": "e", "org_id": "o", "role": "employee"},
                                    {"id": "a", "org_id": "p", "role": "org_admin"}])

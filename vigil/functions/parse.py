@@ -21,7 +21,7 @@ def text_timestamp(c: Column) -> Column:
 _END = "<end of text>"
 
 
-def _json_value(c: Column) -> Column:
+def json_value(c: Column) -> Column:
     """The one JSON value of a text as a variant; NULL for anything more or less.
 
     The parser stops after the first value. Read as the first element of an array that must go on with an end mark,
@@ -33,13 +33,13 @@ def _json_value(c: Column) -> Column:
 
 def json_kind(c: Column) -> Column:
     """Top-level kind of JSON text: OBJECT, ARRAY, STRING, a number type, BOOLEAN, VOID; NULL if not JSON."""
-    v = _json_value(c)
+    v = json_value(c)
     return F.when(v.isNotNull(), F.regexp_extract(F.schema_of_variant(v), r"^[A-Z]+", 0))
 
 
 def is_json(c: Column) -> Column:
     """True when the text is one valid JSON value (NULL text is not JSON)."""
-    return _json_value(c).isNotNull()
+    return json_value(c).isNotNull()
 
 
 def is_json_object(c: Column) -> Column:
@@ -48,7 +48,7 @@ def is_json_object(c: Column) -> Column:
 
 def string_array(c: Column) -> Column:
     """Decode a JSON array of strings; anything else (a NULL element included) gives NULL."""
-    v = _json_value(c)
+    v = json_value(c)
     ok = F.schema_of_variant(v).isin("ARRAY<STRING>", "ARRAY<VOID>")
     arr = F.from_json(c, "array<string>")
     return F.when(ok & ~F.exists(arr, lambda x: x.isNull()), arr)
@@ -56,7 +56,7 @@ def string_array(c: Column) -> Column:
 
 def answer_map(c: Column) -> Column:
     """Decode a JSON object into ``map<string, variant>`` (NULL when not an object); of a repeated key, the last counts."""
-    return F.when(is_json_object(c), F.try_variant_get(_json_value(c), "$", "map<string,variant>"))
+    return F.when(is_json_object(c), F.try_variant_get(json_value(c), "$", "map<string,variant>"))
 
 
 _NUMERIC = r"^(TINYINT|SMALLINT|INT|BIGINT|DECIMAL|FLOAT|DOUBLE)"

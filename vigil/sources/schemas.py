@@ -32,6 +32,10 @@ _RAW_DDL = {
     "occurred_at timestamp",
     "api_requests": "seq bigint, received_at timestamp, ts timestamp, kind string, actor_id string, user_id string, "
     "sim_id string, event_type string, module_id string, progress int, payload string",
+    "admin_requests": "seq bigint, ts timestamp, kind string, actor_id string, target_id string, module_id string, "
+    "name string, email string, role string, department string, plan string, status string, industry string, "
+    "description string, category string, difficulty string, duration string, content string, video_url string, "
+    "order_index int, type string, template string, risk string, search string",
 }
 
 _SIMPLE = {"string": T.StringType(), "int": T.IntegerType(), "bigint": T.LongType(), "double": T.DoubleType(),
@@ -48,7 +52,8 @@ def _struct(ddl: str) -> T.StructType:
 
 RAW: dict[str, T.StructType] = {name: _struct(ddl) for name, ddl in _RAW_DDL.items()}
 
-TABLES = tuple(_RAW_DDL)  # the twelve tables, catalog tables first, request log last
+# the platform's own twelve tables, catalog tables first, request log last
+TABLES = tuple(name for name in _RAW_DDL if name != "admin_requests")
 
 # Columns that are decoded on load, with their typed Spark type.
 DECODED: dict[tuple[str, str], T.DataType] = {
@@ -107,4 +112,4 @@ def typed_schema(name: str) -> T.StructType:
     return T.StructType(fields)
 
 
-TYPED: dict[str, T.StructType] = {name: typed_schema(name) for name in TABLES}
+TYPED: dict[str, T.StructType] = {name: typed_schema(name) for name in RAW}
