@@ -192,6 +192,41 @@ def test_common_notices_are_recognised(spark):
     assert found == dict(enumerate(wanted.values()))
 
 
+GNU_HEADER = """ * This {what} is free software{sign} you can redistribute it and/or modify
+ * it under the terms of the GNU {kind}General Public License as published by
+ * the Free Software Foundation, either version {version} of the License, or
+ * (at your option) any later version."""
+
+
+def test_whole_notices_are_told_apart(spark):
+    conditions = ("Redistribution and use in source and binary forms, with or without\nmodification, are permitted provided "
+                  "that the following conditions are met:\n\n1. Redistributions of source code must retain the above copyright\n")
+    wanted = [
+        ("/*\n" + GNU_HEADER.format(what="program", sign=":", kind="", version=3) + "\n */\nint x;", "GPL-3.0"),
+        ("/*\n" + GNU_HEADER.format(what="program", sign=";", kind="", version=2) + "\n */\nint x;", "GPL-2.0"),
+        (GNU_HEADER.format(what="library", sign=":", kind="Lesser ", version=3), "LGPL-3.0"),
+        (GNU_HEADER.format(what="program", sign=":", kind="Affero ", version=3), "AGPL-3.0"),
+        ("# This Source Code Form is subject to the terms of the Mozilla Public\n# License, v. 2.0. If a copy of the MPL was not "
+         "distributed with this\n# file, You can obtain one at https://mozilla.org/MPL/2.0/.\nx = 1", "MPL-2.0"),
+        ("Copyright (c) 2020, Ann\n\nPermission to use, copy, modify, and/or distribute this software for any\npurpose with or "
+         "without fee is hereby granted, provided that the above\ncopyright notice and this permission notice appear in all "
+         "copies.", "ISC"),
+        ("                    GNU GENERAL PUBLIC LICENSE\n                       Version 3, 29 June 2007\n\n Copyright (C) 2007 Free "
+         "Software Foundation, Inc. <https://fsf.org/>", "GPL-3.0"),
+        ("                                 Apache License\n                           Version 2.0, January 2004\n"
+         "                        http://www.apache.org/licenses/\n", "Apache-2.0"),
+        (f"Copyright (c) 2020, Ann\nAll rights reserved.\n\n{conditions}", "BSD-2-Clause"),
+        (f"{conditions}\n3. Neither the name of the copyright holder nor the names of its\n   contributors may be used to endorse or "
+         "promote products derived from\n   this software without specific prior written permission.", "BSD-3-Clause"),
+        ("// Copyright 2009 The Authors. All rights reserved.\n// Use of this source code is governed by a BSD-style\n// license "
+         "that can be found in the LICENSE file.", "BSD-3-Clause"),
+        ("MIT License\n\nCopyright (c) 2020 Ann\n\nPermission is hereby granted, free of charge, to any person obtaining a copy\n"
+         "of this software and associated documentation files (the \"Software\"), to deal", "MIT")]
+    files = spark.createDataFrame([(i, f"f{i}", t) for i, (t, _) in enumerate(wanted)], "doc_id long, path string, text string")
+    found = {r.doc_id: r.licence for r in licences.find_licences(files).collect()}
+    assert found == {i: name for i, (_, name) in enumerate(wanted)}
+
+
 def test_archives_round_trip(spark, tmp_path):
     rows = [(1, "http://a/ b", "same"), (2, None, "same"), (3, "u", None), (4, "u", "é\r\n\r\n" * 50_000), (5, "u", "same")]
     table = spark.createDataFrame(rows, "page_id long, url string, html string").repartition(2)
