@@ -7,6 +7,8 @@ licence of the nearest directory on its path that has a licence file.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -99,8 +101,15 @@ def score_notices(notices: DataFrame, templates=TEMPLATES) -> DataFrame:
     return best.join(spdx.select("notice"), "notice", "left_anti").union(spdx)
 
 
+#: The terms of all templates.
+KNOWN = sorted({t for _, text in TEMPLATES for t in re.split(r"[^a-z0-9.]+|\.(?!\d)", text.lower()) if t})
+
+
 def notices(text: Column) -> Column:
-    """Distinct lines that speak of licences, each alone, with the lines after it, and with those on both sides."""
+    """Distinct lines that speak of licences, each alone, with the lines after it, and with those on both sides.
+
+    SPDX lines stay as they are. Of others only terms of templates are left, since no others count in the comparison.
+    """
     lines = F.transform(F.split(F.coalesce(text, F.lit("")), "\n"), lambda line: F.regexp_replace(line, _COMMENT, ""))
 
     def found(lines):
@@ -108,7 +117,9 @@ def notices(text: Column) -> Column:
                       lambda x: x.line.rlike(NOTICE))
         texts = F.transform(at, lambda x: F.array(x.line, *[F.array_join(F.slice(lines, start, F.lit(AROUND)), " ") for start in (
             x.i + 1, F.greatest(x.i, F.lit(1)))]))
-        return F.array_distinct(F.flatten(texts))
+        short = F.transform(F.flatten(texts), lambda t: F.when(t.rlike(SPDX), t).otherwise(
+            F.array_join(F.filter(_terms(t), lambda term: term.isin(KNOWN)), " ")))
+        return F.array_remove(F.array_distinct(short), "")
 
     return let(lines, found)
 
