@@ -12,6 +12,8 @@ instead of the whole table; readers put the parts together.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from contextvars import ContextVar
 from functools import reduce
 
 from pyspark.errors import AnalysisException
@@ -22,6 +24,8 @@ from vigil.session import new_work_dir, table_path
 
 MARKER = "commit"
 
+_folders: ContextVar[list[str] | None] = ContextVar("folders", default=None)  # of the changes that a job commits
+
 
 def version_path(root: str, version: int) -> str:
     return f"{root.rstrip('/')}/v={int(version)}"
@@ -107,4 +111,16 @@ def committed(result: dict, returned: str) -> DataFrame:
     spark = result[returned].sparkSession
     root = new_work_dir(spark, "changes")
     commit_change(spark, result, root, 1)
+    if _folders.get() is not None:
+        _folders.get().append(root)
     return read_version(spark, root, 1, returned)
+
+
+def change_of(job: Callable[[], object]) -> str:
+    """Run a job that commits its change as a new folder's first version; gives that folder."""
+    token = _folders.set([])
+    try:
+        job()
+        return _folders.get()[-1]
+    finally:
+        _folders.reset(token)
