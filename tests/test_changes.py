@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from tests.build import frame, table, tableset, ts
 from vigil.operators import changes as C
+from vigil.operators.edits import edit_lessons, edit_orgs
 from vigil.operators.quality import check_integrity
 from vigil.operators.tracking import track_campaign_hits
 
@@ -137,21 +138,24 @@ def test_role_changes_need_an_admin_and_renames_need_a_free_name(spark):
                                                                                      "analyst")]))["table"]
     assert {r.id: r.role for r in promoted.collect()}["e"] == "analyst"
     orgs = table(spark, "organizations", [{"id": "o", "name": "Acme"}, {"id": "p", "name": "Beta"}])
-    renames = frame(spark, "req int, id string, name string, plan string, status string, industry string", [
-        (1, "p", "Acme", None, None, None), (2, "o", "Gamma", None, "trial", None),
-        (3, "p", "Gamma", None, None, None), (4, "o", " Acme ", "Enterprise", None, None)])
-    out = C.patch_orgs(orgs, renames)
-    assert sorted(r.req for r in out["rejected"].collect()) == [1, 3]
-    assert {r.id: (r.name, r.plan, r.status) for r in out["table"].collect()} == {
+    renames = [("p", "Acme", None, None), ("o", "Gamma", None, "trial"), ("p", "Gamma", None, None), ("o", " Acme ", "Enterprise", None)]
+    log = table(spark, "admin_requests", [
+        {"seq": i, "ts": ts("2026-12-01 00:00:00"), "kind": "org_patch", "target_id": o, "name": n, "plan": p, "status": s}
+        for i, (o, n, p, s) in enumerate(renames, 1)])
+    out = edit_orgs(orgs, log)
+    assert sorted(r.seq for r in out["rejected"].collect()) == [1, 3]
+    assert {r.id: (r.name, r.plan, r.status) for r in out["organizations"].collect()} == {
         "o": ("Acme", "Enterprise", "trial"), "p": ("Beta", None, None)}
 
 
 def test_lesson_patches_must_name_their_module(spark):
     lessons = table(spark, "lessons", [{"id": "l1", "module_id": "m", "title": "One", "order_index": 3},
                                        {"id": "l2", "module_id": "m", "title": "Two", "order_index": 4}])
-    feed = frame(spark, "req int, id string, module_id string, title string, content string, video_url string, "
-                        "order_index int, duration string",
-                 [(1, "l1", "m", "", None, None, 0, None), (2, "l2", "other", "Moved", None, None, 9, None)])
-    out = C.patch_lessons(lessons, feed)
-    assert {r.id: (r.title, r.order_index) for r in out["table"].collect()} == {"l1": ("One", 0), "l2": ("Two", 4)}
-    assert [r.req for r in out["rejected"].collect()] == [2]
+    log = table(spark, "admin_requests", [
+        {"seq": 1, "ts": ts("2026-12-01 00:00:00"), "kind": "lesson_patch", "target_id": "l1", "module_id": "m", "name": "",
+         "order_index": 0},
+        {"seq": 2, "ts": ts("2026-12-01 00:00:00"), "kind": "lesson_patch", "target_id": "l2", "module_id": "other",
+         "name": "Moved", "order_index": 9}])
+    out = edit_lessons(lessons, log)
+    assert {r.id: (r.title, r.order_index) for r in out["lessons"].collect()} == {"l1": ("One", 0), "l2": ("Two", 4)}
+    assert [r.seq for r in out["rejected"].collect()] == [2]

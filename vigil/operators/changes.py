@@ -271,46 +271,6 @@ def patch_users(users: DataFrame, feed: DataFrame) -> dict[str, DataFrame]:
     return apply_patches(users, f.drop("_actor_role"), ["name", "department", "role"])
 
 
-def patch_orgs(orgs: DataFrame, feed: DataFrame) -> dict[str, DataFrame]:
-    """Partial updates of tenants (name, plan, status, industry); a rename to a name another tenant
-    holds (or another request in the feed took first) is refused and reported in ``rejected``.
-
-    Feed: req, id, name, plan, status, industry.
-    """
-    f = feed.withColumn("name", blank_to_null(trim_ws(F.col("name"))))
-    held = orgs.select(F.col("name"), F.col("id").alias("_holder"))
-    renames = f.where(F.col("name").isNotNull()).join(held, "name", "left")
-    clash = renames.where(F.col("_holder").isNotNull() & (F.col("_holder") != F.col("id")))
-    raced = _first_per(renames.where(F.col("_holder").isNull()), ["name"]).where(~F.col("_first"))
-    refused = clash.select("req").unionByName(raced.select("req")).distinct()
-    ok = f.join(refused, "req", "left_anti")
-    out = apply_patches(orgs, ok, ["name", "plan", "status", "industry"])
-    out["rejected"] = f.join(refused, "req", "left_semi").withColumn("reason", F.lit("name_taken"))
-    return out
-
-
-def patch_modules(modules: DataFrame, feed: DataFrame) -> dict[str, DataFrame]:
-    """Partial updates of courses (title, description, category, difficulty, duration, status)."""
-    return apply_patches(modules, feed, ["title", "description", "category", "difficulty", "duration", "status"])
-
-
-def patch_lessons(lessons: DataFrame, feed: DataFrame) -> dict[str, DataFrame]:
-    """Partial updates of lessons (title, content, video_url, order_index, duration).
-
-    A patch applies only when it names the lesson's own module (others are
-    reported in ``rejected``); an order_index of 0 is a value, not an absence.
-    Feed: req, id, module_id, and the patchable columns.
-    """
-    owners = lessons.dropDuplicates(["id"]).select("id", F.col("module_id").alias("_owner"))
-    checked = feed.join(owners, "id", "left")
-    matches = F.coalesce(F.col("module_id") == F.col("_owner"), F.lit(False))
-    ok = checked.where(matches).drop("_owner", "module_id")
-    out = apply_patches(lessons, ok, ["title", "content", "video_url", "order_index", "duration"],
-                        keep_empty=("order_index",))
-    out["rejected"] = checked.where(~matches).drop("_owner").withColumn("reason", F.lit("wrong_module"))
-    return out
-
-
 def replace_quizzes(quizzes: DataFrame, questions: DataFrame, feed: DataFrame, as_of) -> dict[str, DataFrame]:
     """Upsert each module's quiz from a definition, keeping an existing quiz id, and replace all its
     questions with the definition's, in definition order. An omitted pass mark resets to 70.
