@@ -28,15 +28,8 @@ def docs(spark, texts):
     return spark.createDataFrame(list(enumerate(texts)), DOCS)
 
 
-def test_similar_groups_equal_brute_force(spark):
-    texts: list = [None, "", " \n\t", "Two words", "two  WORDS", "x" * 5000]
-    for group in range(4):
-        base = prose(group, 80)
-        for copy in range(8):
-            own, rng = list(base), random.Random(100 * group + copy)
-            for _ in range(copy % 5):
-                own[rng.randrange(80)] = f"new{copy}"
-            texts.append((" " if copy % 2 else "\n").join(own))
+def brute_force_groups(texts) -> dict:
+    """(set size, smallest linked row) of each text, every pair being compared."""
     sets = []
     for t in texts:
         w = (t or "").encode().lower().split()
@@ -47,12 +40,35 @@ def test_similar_groups_equal_brute_force(spark):
             for j, b in enumerate(sets):
                 if a and b and 100 * len(a & b) >= 75 * len(a | b):
                     group[i] = group[j] = min(group[i], group[j])
+    return {i: (len(s), group[i]) for i, s in enumerate(sets)}
+
+
+def test_similar_groups_equal_brute_force(spark):
+    texts: list = [None, "", " \n\t", "Two words", "two  WORDS", "x" * 5000]
+    for group in range(4):
+        base = prose(group, 80)
+        for copy in range(8):
+            own, rng = list(base), random.Random(100 * group + copy)
+            for _ in range(copy % 5):
+                own[rng.randrange(80)] = f"new{copy}"
+            texts.append((" " if copy % 2 else "\n").join(own))
     table = docs(spark, texts).withColumn("component_id", F.lit("clash"))
     found = {r.doc_id: (r.n_shingles, r.component_id) for r in similar.similar_groups(table).collect()}
-    assert found == {i: (len(s), group[i]) for i, s in enumerate(sets)}
+    assert found == brute_force_groups(texts)
     assert similar.similar_groups(docs(spark, texts).limit(0)).count() == 0
 
 
+def test_pages_of_one_template_link_by_their_own_text(spark):
+    # the template is 100 words, or a part of them; pages add from 0 to 39 words of their own
+    template = prose(7, 100)
+    texts = [" ".join(template[:100 - cut] + prose(1000 + 50 * cut + own, own))
+             for cut in (0, 8, 20) for own in range(0, 40, 3)]
+    found = {r.doc_id: (r.n_shingles, r.component_id) for r in similar.similar_groups(docs(spark, texts)).collect()}
+    expected = brute_force_groups(texts)
+    assert found == expected
+    assert 1 < len({group for _, group in expected.values()}) < len(texts)
+
+
 def test_repeated_runs_and_lines_are_counted(spark):
     texts = ["a b c a b c a b c", "a a a a", "x\nx\n\n y \nx", "a#b $$ | c", None, "one"]
     rows = {r.doc_id: r for r in quality.text_statistics(docs(spark, texts)).collect()}

@@ -128,6 +128,15 @@ def _may_link(n1: Column, p1: Column, n2: Column, p2: Column, percent: int) -> C
             & ((F.least(n1 - p1, n2 - p2)) * (100 + percent) >= (n1 + n2) * percent))
 
 
+def _early(n: Column, place: Column, percent: int) -> Column:
+    """Whether a document may link over a run at this place with one of its own size or larger.
+
+    The smaller document of every pair that passes ``_may_link`` does. Pages of one template whose own text keeps
+    them from linking hold the template's runs later than that, so they do not meet each other at all.
+    """
+    return (n - place) * (100 + percent) >= 2 * n * percent
+
+
 def _with_both(pairs: DataFrame, values: DataFrame, name: str) -> DataFrame:
     """``pairs`` (a, b) with column ``name`` of ``values`` for either document.
 
@@ -161,8 +170,9 @@ def similar_groups(documents: DataFrame, width: int = WIDTH, percent: int = PERC
 
     Documents with equal sets are joined first and stand for one. Then every shared run names a pivot, the document
     in which it comes earliest, which is the most typical copy of a group; all others are compared with the pivot.
-    Only documents that this leaves in different groups are compared with each other, so that a group of n copies
-    takes about n comparisons.
+    Only documents that this leaves in different groups are compared with each other, the smaller one of each pair over
+    its earliest runs alone, so that a group of n copies takes about n comparisons, and so does a family of n pages that
+    share a template but are no near copies.
     """
     text_session(documents.sparkSession)
     docs = documents.select(F.col("doc_id").cast("long"), "text")
@@ -201,10 +211,13 @@ def similar_groups(documents: DataFrame, width: int = WIDTH, percent: int = PERC
     placed = meets.select("gram", "doc_id", "n", "place").join(
         groups.select(F.col("node").alias("doc_id"), "component"), "doc_id", "left").withColumn(
         "component", F.coalesce("component", "doc_id"))
-    mixed = placed.groupBy("gram").agg(F.min("component").alias("lo"), F.max("component").alias("hi")).where("lo < hi")
+    early = _early(F.col("n"), F.col("place"), percent)
+    mixed = placed.groupBy("gram").agg(
+        F.min("component").alias("lo"), F.max("component").alias("hi"), F.max(early).alias("met")).where("lo < hi and met")
     placed = staged(placed.join(mixed.select("gram"), "gram", "left_semi"), "similar")
-    x, y = placed.alias("x"), placed.alias("y")
-    rest = x.join(y, (F.col("x.gram") == F.col("y.gram")) & (F.col("x.component") < F.col("y.component"))
+    x, y = placed.where(early).alias("x"), placed.alias("y")
+    rest = x.join(y, (F.col("x.gram") == F.col("y.gram")) & (F.col("x.component") != F.col("y.component"))
+                  & (F.col("x.n") <= F.col("y.n"))
                   & _may_link(F.col("x.n"), F.col("x.place"), F.col("y.n"), F.col("y.place"), percent))
     rest = staged(rest.select(F.least("x.doc_id", "y.doc_id").alias("a"), F.greatest("x.doc_id", "y.doc_id").alias("b"))
                   .distinct().join(star, ["a", "b"], "left_anti"), "similar")
