@@ -3,8 +3,9 @@
 Each operator takes the current tables and a feed of change requests (one row
 per request, with a request key ``req`` that fixes their order) and returns a
 dict holding a ``report`` frame (one row per request or per changed entity) and
-the new versions of every table it changes. Nothing is written here; callers
-commit the new versions together with :func:`vigil.sources.write_snapshot`.
+the new versions of every table it changes. Callers commit the new versions
+together with :func:`vigil.sources.write_snapshot`; only a delete's verdict is
+staged at once, as every table of its version builds on it.
 
 New ids are derived from the request (a hash of its kind and key), so a retried
 job produces the same ids instead of new ones.
@@ -12,12 +13,13 @@ job produces the same ids instead of new ones.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vigil.functions.text import blank_to_null, initials, trim_ws
+from vigil.operators.references import (assignment_references, campaign_references, event_references,
+                                        module_references, references_after, user_references)
+from vigil.sources.snapshots import written
 
 _MODULE_COLS = ["id", "title", "description", "category", "duration", "difficulty", "lessons", "rating", "status",
                 "created_by", "created_at"]
@@ -298,7 +300,8 @@ def replace_quizzes(quizzes: DataFrame, questions: DataFrame, feed: DataFrame, a
     return {"report": report, "quizzes": new_quizzes, "quiz_questions": new_questions}
 
 
-def launch_campaigns(sims: DataFrame, users: DataFrame, events: DataFrame, feed: DataFrame) -> dict[str, DataFrame]:
+def launch_campaigns(sims: DataFrame, users: DataFrame, events: DataFrame, feed: DataFrame,
+                     references: DataFrame | None = None) -> dict[str, DataFrame]:
     """Launch campaigns: one 'sent' event per targeted employee at the command's time.
 
     Targets are users of the campaign's tenant with role exactly 'employee' and,
@@ -306,7 +309,8 @@ def launch_campaigns(sims: DataFrame, users: DataFrame, events: DataFrame, feed:
     'already_active' (an active campaign cannot be launched), 'no_targets'
     (nothing changes), 'launched' (status active, launched_at = command time).
     A completed campaign launched again gets a second round of 'sent' events.
-    The first command per campaign (by ts, req) is applied.
+    The first command per campaign (by ts, req) is applied. With ``references``,
+    the index of :func:`user_references`, its next version is returned too.
     """
     cmd = (feed.groupBy("sim_id").agg(F.min(F.struct("ts", "req")).alias("c"))
            .select("sim_id", F.col("c.ts").alias("ts"), F.col("c.req").alias("req")))
@@ -331,7 +335,9 @@ def launch_campaigns(sims: DataFrame, users: DataFrame, events: DataFrame, feed:
          if c == "status" else
          F.coalesce(F.col("_ts"), F.col("launched_at")).alias("launched_at") if c == "launched_at" else F.col(c)
          for c in sims.columns])
-    return {"report": j.select("sim_id", "targets", "outcome"),
+    index = {} if references is None else {"user_references": references_after(
+        references, added=[event_references(sent, sims)])}
+    return {"report": j.select("sim_id", "targets", "outcome"), **index,
             "simulation_events": events.unionByName(sent.select(*events.columns)), "simulations": new_sims}
 
 
@@ -347,14 +353,21 @@ def complete_campaigns(sims: DataFrame, feed: DataFrame) -> dict[str, DataFrame]
 
 # ---------------------------------------------------------------- deletes
 
-def delete_campaigns(sims: DataFrame, events: DataFrame, feed: DataFrame) -> dict[str, DataFrame]:
-    """Remove campaigns and all their events (nothing blocks a campaign delete)."""
+def delete_campaigns(sims: DataFrame, events: DataFrame, feed: DataFrame,
+                     references: DataFrame | None = None) -> dict[str, DataFrame]:
+    """Remove campaigns and all their events (nothing blocks a campaign delete).
+
+    With ``references``, the index of :func:`user_references`, its next version is returned too.
+    """
     gone = feed.select(F.col("sim_id").alias("id")).distinct().join(sims.select("id"), "id", "left_semi")
     per_sim = _count_by(events.join(gone.withColumnRenamed("id", "sim_id"), "sim_id", "left_semi"), "sim_id",
                         "removed_events")
     report = gone.withColumnRenamed("id", "sim_id").join(per_sim, "sim_id", "left").select(
         "sim_id", F.coalesce("removed_events", F.lit(0)).cast("bigint").alias("removed_events"))
-    return {"report": report, "simulations": sims.join(gone, "id", "left_anti"),
+    index = {} if references is None else {"user_references": references_after(references, removed=[
+        campaign_references(sims.join(gone, "id", "left_semi")),
+        event_references(events.join(gone.withColumnRenamed("id", "sim_id"), "sim_id", "left_semi"), sims)])}
+    return {"report": report, **index, "simulations": sims.join(gone, "id", "left_anti"),
             "simulation_events": events.join(gone.withColumnRenamed("id", "sim_id"), "sim_id", "left_anti")}
 
 
@@ -364,42 +377,24 @@ def _removed(count: str) -> Column:
         F.coalesce(F.col(count), F.lit(0))).cast("bigint").alias(count)
 
 
-def _user_references(tables) -> DataFrame:
-    """(user_id, owner_org, owner_sim) for every row that names a user through a blocking reference.
-
-    owner_org / owner_sim tell which tenant or campaign delete would cascade
-    the referring row away (NULL: none does).
-    """
-    sims = tables["simulations"].select(F.col("id").alias("sim_id"), F.col("org_id").alias("owner_org"))
-    ev = (tables["simulation_events"].where(F.col("user_id").isNotNull()).select("user_id", "sim_id")
-          .join(sims, "sim_id", "left").select("user_id", "owner_org", F.col("sim_id").alias("owner_sim")))
-    mods = tables["training_modules"].where(F.col("created_by").isNotNull()).select(
-        F.col("created_by").alias("user_id"), F.lit(None).cast("string").alias("owner_org"),
-        F.lit(None).cast("string").alias("owner_sim"))
-    camp = tables["simulations"].where(F.col("created_by").isNotNull()).select(
-        F.col("created_by").alias("user_id"), F.col("org_id").alias("owner_org"), F.col("id").alias("owner_sim"))
-    asg = tables["org_module_assignments"].where(F.col("assigned_by").isNotNull()).select(
-        F.col("assigned_by").alias("user_id"), F.col("org_id").alias("owner_org"),
-        F.lit(None).cast("string").alias("owner_sim"))
-    return reduce(DataFrame.unionByName, [ev, mods, camp, asg])
-
-
-def delete_users(tables, feed: DataFrame) -> dict[str, DataFrame]:
+def delete_users(tables, feed: DataFrame, references: DataFrame | None = None) -> dict[str, DataFrame]:
     """Remove people with their progress and quiz attempts (and so their certificates).
 
     Each request is judged alone against the snapshot: a person named by an
     event, a module's or campaign's creator or an assignment's assigner is
-    'blocked' and nothing is removed.
+    'blocked' and nothing is removed. With ``references``, the index of
+    :func:`user_references`, the event log is not read; the index stays valid,
+    as the people removed are not in it.
     """
     users, progress, results = tables["users"], tables["user_module_progress"], tables["quiz_results"]
     asked = feed.select("user_id").distinct().join(users.select(F.col("id").alias("user_id")), "user_id", "left_semi")
-    blockers = _user_references(tables).select("user_id").distinct().withColumn("_blocked", F.lit(True))
-    judged = asked.join(blockers, "user_id", "left").withColumn(
-        "outcome", F.when(F.col("_blocked"), "blocked").otherwise("deleted"))
+    named = user_references(tables, asked) if references is None else references
+    blockers = named.select("user_id").distinct().withColumn("_blocked", F.lit(True))
+    judged = written(asked.join(blockers, "user_id", "left").select(
+        "user_id", F.when(F.col("_blocked"), "blocked").otherwise("deleted").alias("outcome")), "deletes")
     gone = judged.where(F.col("outcome") == "deleted").select("user_id")
-    # Counted for every requested person (not only the deleted ones) so the verdict is computed once.
-    n_prog = _count_by(progress.join(asked, "user_id", "left_semi"), "user_id", "removed_progress")
-    n_res = _count_by(results.join(asked, "user_id", "left_semi"), "user_id", "removed_results")
+    n_prog = _count_by(progress.join(gone, "user_id", "left_semi"), "user_id", "removed_progress")
+    n_res = _count_by(results.join(gone, "user_id", "left_semi"), "user_id", "removed_results")
     report = judged.join(n_prog, "user_id", "left").join(n_res, "user_id", "left").select(
         "user_id", "outcome", *[_removed(c) for c in ("removed_progress", "removed_results")])
     return {"report": report,
@@ -408,35 +403,38 @@ def delete_users(tables, feed: DataFrame) -> dict[str, DataFrame]:
             "quiz_results": results.join(gone, "user_id", "left_anti")}
 
 
-def delete_modules(tables, feed: DataFrame) -> dict[str, DataFrame]:
+def delete_modules(tables, feed: DataFrame, references: DataFrame | None = None) -> dict[str, DataFrame]:
     """Remove modules with their lessons, quiz, questions, attempts, progress and assignments.
 
     A module whose quiz has any passing attempt (a certificate) is 'blocked'.
+    ``references`` as in :func:`delete_users`; its next version is returned too.
     """
     modules, quizzes = tables["training_modules"], tables["quizzes"]
     asked = feed.select("module_id").distinct().join(modules.select(F.col("id").alias("module_id")), "module_id",
                                                      "left_semi")
     quiz_of = quizzes.select(F.col("id").alias("quiz_id"), "module_id")
-    certified = (tables["quiz_results"].where(F.col("passed") == 1).select("quiz_id").distinct()
-                 .join(quiz_of, "quiz_id").select("module_id").distinct().withColumn("_blocked", F.lit(True)))
-    judged = asked.join(certified, "module_id", "left").withColumn(
-        "outcome", F.when(F.col("_blocked"), "blocked").otherwise("deleted"))
+    asked_quiz = quiz_of.join(asked, "module_id", "left_semi")
+    certified = (tables["quiz_results"].where(F.col("passed") == 1).select("quiz_id")
+                 .join(asked_quiz, "quiz_id").select("module_id").distinct().withColumn("_blocked", F.lit(True)))
+    judged = written(asked.join(certified, "module_id", "left").select(
+        "module_id", F.when(F.col("_blocked"), "blocked").otherwise("deleted").alias("outcome")), "deletes")
     gone = judged.where(F.col("outcome") == "deleted").select("module_id")
     gone_quiz = quiz_of.join(gone, "module_id", "left_semi")
-    # Counted for every requested module (not only the deleted ones) so the verdict is computed once.
-    asked_quiz = quiz_of.join(asked, "module_id", "left_semi")
-    n_les = _count_by(tables["lessons"].join(asked, "module_id", "left_semi"), "module_id", "removed_lessons")
-    n_res = _count_by(tables["quiz_results"].join(asked_quiz, "quiz_id"), "module_id", "removed_results")
-    n_prog = _count_by(tables["user_module_progress"].join(asked, "module_id", "left_semi"), "module_id",
+    n_les = _count_by(tables["lessons"].join(gone, "module_id", "left_semi"), "module_id", "removed_lessons")
+    n_res = _count_by(tables["quiz_results"].join(gone_quiz, "quiz_id"), "module_id", "removed_results")
+    n_prog = _count_by(tables["user_module_progress"].join(gone, "module_id", "left_semi"), "module_id",
                        "removed_progress")
-    n_asg = _count_by(tables["org_module_assignments"].join(asked, "module_id", "left_semi"), "module_id",
+    n_asg = _count_by(tables["org_module_assignments"].join(gone, "module_id", "left_semi"), "module_id",
                       "removed_assignments")
     report = judged
     for part in (n_les, n_res, n_prog, n_asg):
         report = report.join(part, "module_id", "left")
     report = report.select("module_id", "outcome", *[_removed(c) for c in (
         "removed_lessons", "removed_results", "removed_progress", "removed_assignments")])
-    return {"report": report,
+    index = {} if references is None else {"user_references": references_after(references, removed=[
+        module_references(modules.join(gone.withColumnRenamed("module_id", "id"), "id", "left_semi")),
+        assignment_references(tables["org_module_assignments"].join(gone, "module_id", "left_semi"))])}
+    return {"report": report, **index,
             "training_modules": modules.join(gone.withColumnRenamed("module_id", "id"), "id", "left_anti"),
             "lessons": tables["lessons"].join(gone, "module_id", "left_anti"),
             "quizzes": quizzes.join(gone, "module_id", "left_anti"),
@@ -446,33 +444,33 @@ def delete_modules(tables, feed: DataFrame) -> dict[str, DataFrame]:
             "org_module_assignments": tables["org_module_assignments"].join(gone, "module_id", "left_anti")}
 
 
-def delete_orgs(tables, feed: DataFrame) -> dict[str, DataFrame]:
+def delete_orgs(tables, feed: DataFrame, references: DataFrame | None = None) -> dict[str, DataFrame]:
     """Remove tenants with their people, campaigns and events, assignments and the people's activity.
 
     Each request is judged alone against the snapshot. It is 'blocked' (nothing
     removed) when a row outside its cascade names one of its people: an event
     of another tenant's campaign, a module's creator, another tenant's campaign
-    creator or another tenant's assigner.
+    creator or another tenant's assigner. ``references`` as in
+    :func:`delete_users`; its next version is returned too.
     """
     orgs, users, sims = tables["organizations"], tables["users"], tables["simulations"]
     asked = feed.select("org_id").distinct().join(orgs.select(F.col("id").alias("org_id")), "org_id", "left_semi")
     people = users.where(F.col("org_id").isNotNull()).select(F.col("id").alias("user_id"), "org_id")
-    refs = _user_references(tables).join(people, "user_id")
+    members = people.join(asked, "org_id", "left_semi")
+    refs = (user_references(tables, members) if references is None else references).join(members, "user_id")
     outside = refs.where(~F.col("owner_org").eqNullSafe(F.col("org_id")))
     blocked = outside.select("org_id").distinct().withColumn("_blocked", F.lit(True))
-    judged = asked.join(blocked, "org_id", "left").withColumn(
-        "outcome", F.when(F.col("_blocked"), "blocked").otherwise("deleted"))
+    judged = written(asked.join(blocked, "org_id", "left").select(
+        "org_id", F.when(F.col("_blocked"), "blocked").otherwise("deleted").alias("outcome")), "deletes")
     gone = judged.where(F.col("outcome") == "deleted").select("org_id")
     gone_users = people.join(gone, "org_id", "left_semi")
     gone_sims = sims.select(F.col("id").alias("sim_id"), "org_id").join(gone, "org_id", "left_semi")
-    # Counted for every requested tenant (not only the deleted ones) so the verdict is computed once;
-    # events are counted per campaign first, so a large campaign adds one partial row per task.
-    asked_sims = sims.select(F.col("id").alias("sim_id"), "org_id").join(asked, "org_id", "left_semi")
-    events_per_sim = _count_by(tables["simulation_events"].join(asked_sims.select("sim_id"), "sim_id", "left_semi"),
+    # Events are counted per campaign first, so a large campaign adds one partial row per task.
+    events_per_sim = _count_by(tables["simulation_events"].join(gone_sims.select("sim_id"), "sim_id", "left_semi"),
                                "sim_id", "n")
-    n_users = _count_by(people.join(asked, "org_id", "left_semi"), "org_id", "removed_users")
-    n_sims = _count_by(asked_sims, "org_id", "removed_campaigns")
-    n_events = (events_per_sim.join(asked_sims, "sim_id").groupBy("org_id")
+    n_users = _count_by(gone_users, "org_id", "removed_users")
+    n_sims = _count_by(gone_sims, "org_id", "removed_campaigns")
+    n_events = (events_per_sim.join(gone_sims, "sim_id").groupBy("org_id")
                 .agg(F.sum("n").alias("removed_events")))
     report = judged
     for part in (n_users, n_sims, n_events):
@@ -480,7 +478,9 @@ def delete_orgs(tables, feed: DataFrame) -> dict[str, DataFrame]:
     report = report.select("org_id", "outcome", *[_removed(c) for c in (
         "removed_users", "removed_campaigns", "removed_events")])
     uid = gone_users.select("user_id")
-    return {"report": report,
+    index = {} if references is None else {"user_references": references.join(
+        gone.withColumnRenamed("org_id", "owner_org"), "owner_org", "left_anti")}
+    return {"report": report, **index,
             "organizations": orgs.join(gone.withColumnRenamed("org_id", "id"), "id", "left_anti"),
             "users": users.join(uid.withColumnRenamed("user_id", "id"), "id", "left_anti"),
             "simulations": sims.join(gone_sims.select(F.col("sim_id").alias("id")), "id", "left_anti"),
