@@ -79,6 +79,15 @@ def _email(c: Column) -> Column:
     return F.lower(trim_ws(c))
 
 
+def new_people(rows: DataFrame, org: Column, role: Column, as_of) -> DataFrame:
+    """Rows of the users table for accepted requests with a trimmed name and a lower-case email."""
+    dept = blank_to_null(trim_ws(F.col("department"))) if "department" in rows.columns else F.lit(None)
+    return rows.select(
+        new_id("user", F.col("email")).alias("id"), org.alias("org_id"), "name", "email", role.alias("role"),
+        dept.cast("string").alias("department"), initials(F.col("name")).alias("avatar"), F.lit(50).alias("risk_score"),
+        _ts(as_of).alias("last_active"), _ts(as_of).alias("created_at"))
+
+
 def onboard_users(users: DataFrame, feed: DataFrame, as_of) -> dict[str, DataFrame]:
     """Add people when the (trimmed, lower-cased) email is new.
 
@@ -104,11 +113,7 @@ def onboard_users(users: DataFrame, feed: DataFrame, as_of) -> dict[str, DataFra
                       F.when(created, F.col("_org")).alias("org_id"), F.when(created, F.col("_role")).alias("role"),
                       F.when(created, F.lit(50)).alias("risk_score"),
                       F.when(created, initials(F.col("name"))).alias("avatar"))
-    dept = blank_to_null(trim_ws(F.col("department"))) if "department" in f.columns else F.lit(None)
-    made = f.where(created).select(
-        new_id("user", F.col("email")).alias("id"), F.col("_org").alias("org_id"), "name", "email",
-        F.col("_role").alias("role"), dept.cast("string").alias("department"), initials(F.col("name")).alias("avatar"),
-        F.lit(50).alias("risk_score"), _ts(as_of).alias("last_active"), _ts(as_of).alias("created_at"))
+    made = new_people(f.where(created), F.col("_org"), F.col("_role"), as_of)
     return {"report": report, "users": users.unionByName(made.select(*users.columns))}
 
 
@@ -167,7 +172,7 @@ def create_modules(modules: DataFrame, assignments: DataFrame, users: DataFrame,
     new_assign = made.where(F.col("assigned_org_id").isNotNull()).select(
         new_id("assignment", F.col("assigned_org_id"), F.col("id")).alias("id"),
         F.col("assigned_org_id").alias("org_id"), F.col("id").alias("module_id"), F.col("created_by").alias("assigned_by"),
-        F.lit(None).cast("string").alias("due_date"), _ts(as_of).alias("assigned_at"))
+        F.lit(None).cast("string").alias("due_date"), F.col("created_at").alias("assigned_at"))
     report = made.select("req", F.col("id").alias("module_id"), "title", "difficulty", "status", "lessons", "rating",
                          "created_by", "assigned_org_id")
     return {"report": report, "training_modules": modules.unionByName(made.select(*modules.columns)),
