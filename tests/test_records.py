@@ -71,6 +71,22 @@ def test_visible_rows_by_role(spark):
     assert got == [("ad", "m1"), ("ad", "m2"), ("em", "m1"), ("sa", "m1"), ("sa", "m2"), ("sa", "m3"), ("sa", "m4")]
 
 
+def test_certificate_lists_are_shared_by_all_who_see_the_same(spark, medium):
+    from vigil.operators.lists import certificate_list, visible_rows
+    from vigil.operators.population import certificates
+    from vigil.plans.lists import visible_certificates
+    from vigil.sources import TableSet
+    t = TableSet(spark, medium)
+    certs = certificate_list(certificates(t.quiz_results, t.quizzes), t.users, t.training_modules, ordered=False)
+    org = t.users.selectExpr("id user_id", "org_id")
+    want = visible_rows(certs.join(org, "user_id"), t.users).select("viewer_id", "quiz_result_id", "user_name")
+    shared = visible_certificates(spark, medium).cache()
+    lists = shared.where("viewer_id is null").drop("viewer_id")
+    got = shared.where("viewer_id is not null").select("viewer_id", "audience").join(lists, "audience").select(want.columns)
+    assert got.exceptAll(want).isEmpty() and want.exceptAll(got).isEmpty()
+    assert shared.count() <= t.users.count() + 3 * certs.count() < want.count()
+
+
 def test_typed_snapshot_round_trip(spark, small):
     from vigil.plans.quality import snapshot_tables
     from vigil.sources import TableSet
