@@ -1,12 +1,14 @@
 """Many people searches at once, narrowed by an index of three-letter pieces.
 
 A search text can only occur in a name or email that contains all of its pieces. Each search therefore looks up the
-people of its rarest piece and compares only those. Searches without a piece, because their text is short, full of
-wildcards or missing, are compared with everybody in their reach.
+people in its reach who have its rarest piece, and compares only those. Searches without a piece, because their text is
+short, full of wildcards or missing, are compared with everybody in their reach.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -60,21 +62,24 @@ def directory_search(users: DataFrame, requests: DataFrame) -> DataFrame:
     literal = F.split(F.coalesce("want_search", F.lit("")), "[%_]")
     searches = searches.withColumn("pieces", F.array_distinct(F.flatten(F.transform(literal, pieces))))
 
-    asked = searches.select("seq", F.explode("pieces").alias("piece"))
-    index = people.select("user_id", F.explode(F.array_union(pieces(F.col("name")), pieces(F.col("email")))).alias("piece"))
-    index = index.join(asked.select("piece").distinct(), "piece")
+    # People are compared where the index has them: only those found are moved, to be ranked.
+    index = people.withColumn("piece", F.explode(F.array_union(pieces(F.col("name")), pieces(F.col("email")))))
     uses = index.groupBy("piece").agg(F.count("*").alias("n"))
-    rarest = asked.join(uses, "piece", "left").groupBy("seq").agg(
+    rarest = searches.select("seq", F.explode("pieces").alias("piece")).join(uses, "piece", "left").groupBy("seq").agg(
         F.min(F.struct(F.coalesce("n", F.lit(0)).alias("n"), "piece"))["piece"].alias("piece"))
-    narrowed = searches.join(rarest, "seq").join(index, "piece").join(people, "user_id")
+    index = index.join(F.broadcast(rarest.select("piece").distinct()), "piece", "left_semi")
+    narrow = searches.join(rarest, "seq")
+    narrow_own = narrow.where("not everyone").join(index.withColumn("reach", F.col("org_id")), ["reach", "piece"])
+    narrow_all = narrow.where("everyone").join(index, "piece")
 
-    broad = searches.where(F.size("pieces") == 0)
-    own = broad.where("not everyone").join(people, F.col("org_id") == F.col("reach"))
     fanout = fanout_for(people)
     spread = people.withColumn("bucket", bucket_of(F.col("user_id"), fanout))
-    everybody = replicate(broad.where("everyone"), fanout).join(spread, "bucket")
+    broad = replicate(searches.where(F.size("pieces") == 0), fanout)
+    broad_own = broad.where("not everyone").join(spread.withColumn("reach", F.col("org_id")), ["reach", "bucket"])
+    broad_all = broad.where("everyone").join(spread, "bucket")
 
     columns = ["seq", "user_id", "risk_score"]
-    found = [part.where(_matches()).select(columns) for part in (narrowed, own, everybody)]
+    found = reduce(DataFrame.union, [part.where(_matches()).select(columns)
+                                     for part in (narrow_own, narrow_all, broad_own, broad_all)])
     order = Window.partitionBy("seq").orderBy(F.col("risk_score").asc_nulls_first(), "user_id")
-    return found[0].union(found[1]).union(found[2]).select("seq", F.row_number().over(order).alias("rank"), "user_id")
+    return found.select("seq", F.row_number().over(order).alias("rank"), "user_id")
