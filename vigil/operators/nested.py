@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vigil.operators.lists import DEFAULT_FANOUT, bucket_of, fanout_for, replicate
+from vigil.operators.lists import DEFAULT_FANOUT, bucket_of, fanout_for, of_module, replicate, with_progress
 
 
 def lesson_arrays(lessons: DataFrame) -> DataFrame:
@@ -29,12 +29,11 @@ def module_detail(users: DataFrame, modules: DataFrame, lessons: DataFrame, quiz
              .join(lesson_arrays(lessons), "module_id", "left").join(quiz, "module_id", "left")
              .withColumn("lessons", F.coalesce("lessons", empty)))
     viewers = users.select(F.col("id").alias("viewer_id"), bucket_of(F.col("id"), fanout).alias("bucket"))
-    mine = progress.select(F.col("user_id").alias("viewer_id"), "module_id", "progress", "started_at",
-                           "completed_at")
-    out = viewers.join(replicate(pages, fanout), "bucket").join(mine, ["viewer_id", "module_id"], "left")
+    viewers = with_progress(viewers, progress, "progress", "started_at", "completed_at")
+    out = viewers.join(replicate(pages, fanout), "bucket").withColumn("own", of_module())
     return out.select("viewer_id", "module_id", "title", "status",
-                      F.coalesce("progress", F.lit(0)).cast("int").alias("progress"), "started_at", "completed_at",
-                      "lessons", "quiz_id", "quiz_title", "pass_score")
+                      F.coalesce("own.progress", F.lit(0)).cast("int").alias("progress"), "own.started_at",
+                      "own.completed_at", "lessons", "quiz_id", "quiz_title", "pass_score")
 
 
 def quiz_sheet(quizzes: DataFrame, questions: DataFrame) -> DataFrame:
